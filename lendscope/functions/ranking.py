@@ -1,29 +1,100 @@
 """Exact ranks, running sums and quantiles within large groups.
 
 A window partitioned only by scenario would put every loan of a scenario into
-one task. Instead rows are range-partitioned on (group, sort key) into buckets,
-each bucket is counted and summed, the per-bucket offsets (a table of
-groups x buckets rows) are broadcast, and the window runs inside each bucket.
-The result equals a plain ``row_number`` / running ``sum`` over the whole
-group, but no task holds more than one bucket.
+one task. Instead, bucket edges on (group, sort key) are taken once from a
+bounded sample and written into the plan as literals; each row's bucket is a
+binary search over them. Buckets are counted and summed (a table of
+groups x buckets rows), the per-bucket offsets are broadcast, and the window
+runs inside each bucket. The result equals a plain ``row_number`` / running
+``sum`` over the whole group, no task holds more than one bucket, and because
+the edges are literals every re-execution assigns the same buckets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SAMPLE_PER_BUCKET = 64
+MAX_BUCKETS = 512
+
+
+@dataclass(frozen=True)
+class OrderKey:
+    expr: Column
+    ascending: bool = True
+    nulls_last: bool = False
+
+    def sort_column(self) -> Column:
+        if self.ascending:
+            return self.expr.asc_nulls_last() if self.nulls_last else self.expr.asc_nulls_first()
+        return self.expr.desc_nulls_last() if self.nulls_last else self.expr.desc_nulls_first()
+
+
+def asc(c, nulls_last: bool = False) -> OrderKey:
+    return OrderKey(F.col(c) if isinstance(c, str) else c, True, nulls_last)
+
+
+def desc(c, nulls_last: bool = True) -> OrderKey:
+    return OrderKey(F.col(c) if isinstance(c, str) else c, False, nulls_last)
+
 
 def default_buckets(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, min(MAX_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def _key_struct(by: Sequence[str], order: Sequence[OrderKey]) -> Column:
+    """A struct whose natural ascending order is the requested order; every field is non-null."""
+    fields = []
+    for c in by:
+        fields += [F.col(c).isNull().cast("int"), F.coalesce(F.col(c), F.lit(""))]
+    for k in order:
+        flag = k.expr.isNull().cast("int")
+        if not k.nulls_last:
+            flag = 1 - flag
+        value = k.expr if k.ascending else -k.expr
+        fields += [flag, value]
+    return F.struct(*[f.alias(f"f{i}") for i, f in enumerate(fields)])
+
+
+def _bucket_expr(key: Column, edges: list, key_type) -> Column:
+    """Number of edges strictly below ``key`` by binary search over literal edges."""
+    lits = []
+    for e in edges:
+        vals = [None if v is None else v for v in e]
+        lits.append(F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(vals, key_type.fields)]))
+
+    def tree(lo: int, hi: int) -> Column:
+        # answer lies in [lo, hi]: the count of edges < key
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2  # compare with edge index mid
+        return F.when(lits[mid] < key, tree(mid + 1, hi)).otherwise(tree(lo, mid))
+
+    return tree(0, len(lits)) if lits else F.lit(0)
+
+
+def _edges(df: DataFrame, key: Column, buckets: int, seed: int = 17) -> tuple[list, object]:
+    keyed = df.select(key.alias("k"))
+    key_type = keyed.schema["k"].dataType
+    n = keyed.count()
+    if n == 0 or buckets <= 1:
+        return [], key_type
+    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / n)
+    sample = sorted(tuple(r["k"]) for r in keyed.sample(False, fraction, seed).collect())
+    if not sample:
+        return [], key_type
+    picks = sorted({sample[(i * len(sample)) // buckets] for i in range(1, buckets)})
+    return picks, key_type
 
 
 def rank_within(
     df: DataFrame,
     by: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[OrderKey],
     rank_col: str = "rank",
     sums: dict[str, Column] | None = None,
     size_col: str | None = None,
@@ -31,21 +102,24 @@ def rank_within(
 ) -> DataFrame:
     """Add ``rank_col`` = row_number over ``order`` within ``by``, and inclusive running sums.
 
-    ``order`` must be a total order within a group (end it with a key column);
-    sort expressions may be ``asc``/``desc`` with explicit null placement.
-    ``sums`` maps output names to value columns summed in that order.
-    ``size_col``, if given, receives the group's row count.
+    ``order`` must be a total order within a group (end it with a key column)
+    for a unique rank; with ties the values at equal keys are still correct
+    for quantiles. ``sums`` maps output names to value columns summed in that
+    order. ``size_col``, if given, receives the group's row count.
+
+    Runs two small jobs at call time (a count and a bounded sample) to fix
+    the bucket edges.
     """
     sums = dict(sums or {})
     by = list(by)
     nb = buckets or default_buckets(df)
+    key = _key_struct(by, order)
+    edges, key_type = _edges(df, key, nb)
     tmp = df
     for name, value in sums.items():
         tmp = tmp.withColumn(f"__v_{name}", value)
-    ranged = tmp.repartitionByRange(nb, *[F.col(c).asc() for c in by], *order).withColumn(
-        "__bucket", F.spark_partition_id()
-    )
-    per_bucket = ranged.groupBy(*by, "__bucket").agg(
+    bucketed = tmp.withColumn("__bucket", _bucket_expr(key, edges, key_type))
+    per_bucket = bucketed.groupBy(*by, "__bucket").agg(
         F.count(F.lit(1)).alias("__n"), *[F.sum(f"__v_{k}").alias(f"__s_{k}") for k in sums]
     )
     before = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -57,9 +131,9 @@ def rank_within(
         F.sum("__n").over(whole).alias("__size"),
         *[F.coalesce(F.sum(f"__s_{k}").over(before), F.lit(0)).alias(f"__o_{k}") for k in sums],
     )
-    # groups x buckets rows: bounded by the bucket count per group.
-    joined = ranged.join(F.broadcast(offsets), [*by, "__bucket"], "inner")
-    inside = Window.partitionBy(*by, "__bucket").orderBy(*order)
+    # groups x buckets rows: bounded by the bucket count per group
+    joined = bucketed.join(F.broadcast(offsets), [*by, "__bucket"], "inner")
+    inside = Window.partitionBy(*by, "__bucket").orderBy(*[k.sort_column() for k in order])
     running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = joined.withColumn(rank_col, (F.row_number().over(inside) + F.col("__off")).cast("long"))
     for k in sums:
@@ -86,11 +160,8 @@ def exact_quantiles(
     """
     by = list(by)
     vals = df.select(*by, F.col(value).alias("__x"), *tiebreak).where(F.col("__x").isNotNull())
-    ranked = rank_within(
-        vals, by, [F.col("__x").asc(), *[F.col(t).asc() for t in tiebreak]], rank_col="__r", size_col="__n"
-    )
+    ranked = rank_within(vals, by, [asc("__x"), *[asc(t) for t in tiebreak]], rank_col="__r", size_col="__n")
     probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-    # keep only rows that are one of the two order statistics of some quantile
     pos = F.transform(probs_arr, lambda p: F.floor(p * (F.col("__n") - 1)).cast("long"))
     wanted = F.exists(pos, lambda lo: (F.col("__r") - 1 == lo) | (F.col("__r") - 2 == lo))
     picked = ranked.where(wanted)
@@ -98,15 +169,14 @@ def exact_quantiles(
     for p, name in zip(probs, names):
         exact = F.lit(float(p)) * (F.col("__n") - 1)
         lo = F.floor(exact).cast("long")
-        frac = exact - lo
-        v_lo = F.max(F.when(F.col("__r") - 1 == lo, F.col("__x")))
-        v_hi = F.max(F.when(F.col("__r") - 2 == lo, F.col("__x")))
-        aggs.append((v_lo, v_hi, F.max(frac), name))
-    grouped = picked.groupBy(*by).agg(
-        *[a.alias(f"__lo_{n}") for a, _, _, n in aggs],
-        *[b.alias(f"__hi_{n}") for _, b, _, n in aggs],
-        *[f.alias(f"__f_{n}") for _, _, f, n in aggs],
-    )
+        aggs.append(
+            (
+                F.max(F.when(F.col("__r") - 1 == lo, F.col("__x"))).alias(f"__lo_{name}"),
+                F.max(F.when(F.col("__r") - 2 == lo, F.col("__x"))).alias(f"__hi_{name}"),
+                F.max(exact - lo).alias(f"__f_{name}"),
+            )
+        )
+    grouped = picked.groupBy(*by).agg(*[a for triple in aggs for a in triple])
     return grouped.select(
         *by,
         *[

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.exprs import clip, safe_div, uniform
-from lendscope.functions.ranking import exact_quantiles, rank_within
+from lendscope.functions.ranking import asc, exact_quantiles, rank_within
 from lendscope.operators.clean import CANONICAL_INTRODUCERS, standardise_introducer
 from lendscope.operators.panel import LOAN_KEY, loan_window
 
@@ -227,7 +227,7 @@ def stratified_split(decision: DataFrame, test_fraction: float = 0.35, seed: int
     not depend on partitioning; the rank is exact and distributed.
     """
     drawn = decision.withColumn("__u", uniform(seed, "split", F.col("loan_id")))
-    ranked = rank_within(drawn, ["scenario_name", stratum], [F.col("__u").asc(), F.col("loan_id").asc()], "__r", size_col="__n")
+    ranked = rank_within(drawn, ["scenario_name", stratum], [asc("__u"), asc("loan_id")], "__r", size_col="__n")
     n_test = F.floor(F.lit(float(test_fraction)) * F.col("__n") + F.lit(0.5))
     return ranked.withColumn("split", F.when(F.col("__r") <= n_test, "test").otherwise("train")).drop("__u", "__r", "__n")
 

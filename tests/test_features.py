@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendscope.functions.exprs import rank_bin
-from lendscope.functions.ranking import rank_within
+from lendscope.functions.ranking import asc, desc, rank_within
 from lendscope.operators import features
 from lendscope.plans import features as jobs
 from tests.helpers import assert_same, run_sql
@@ -65,7 +65,7 @@ def test_rank_within_matches_plain_window(spark):
     df = spark.range(0, 5000).select(
         (F.col("id") % 3).cast("string").alias("g"), F.col("id").alias("loan_id"), (F.col("id") % 7).cast("double").alias("x")
     )
-    ranked = rank_within(df, ["g"], [F.col("x").desc(), F.col("loan_id").asc()], "r", sums={"cx": F.col("x")}, size_col="n")
+    ranked = rank_within(df, ["g"], [desc("x"), asc("loan_id")], "r", sums={"cx": F.col("x")}, size_col="n")
     w = Window.partitionBy("g").orderBy(F.col("x").desc(), F.col("loan_id").asc())
     plain = df.select("g", "loan_id", F.row_number().over(w).alias("r"), F.sum("x").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cx"))
     got = ranked.select("g", "loan_id", "r", "cx")
