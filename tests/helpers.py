@@ -30,6 +30,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, pd.Timestamp) and v.tzinfo is not None:
+        return v.tz_convert("UTC").tz_localize(None)
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
