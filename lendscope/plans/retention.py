@@ -10,6 +10,7 @@ everything else runs on all scenarios at once.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,11 +54,12 @@ def _by_scenario(prepared: Prepared, fn) -> DataFrame:
 
 
 def _hazard_models(prepared: Prepared):
-    fitted = {}
+    """One calibrated boosted-tree hazard per scenario, fitted concurrently on its training months."""
+    tasks = {}
     for s in prepared.scenarios:
         p = models.assemble(prepared.panel.where(F.col("scenario_name") == s), prepared.columns)
-        fitted[s] = models.fit_calibrated_trees(p.where(F.col("month_asof") <= DECISION_MONTH), "graduated_this_month")
-    return fitted
+        tasks[s] = partial(models.fit_calibrated_trees, p.where(F.col("month_asof") <= DECISION_MONTH), "graduated_this_month")
+    return models.fit_all(tasks)
 
 
 def hazard_gbt(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,33 +80,41 @@ def hazard_gbt(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def hazard_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the L2 logistic hazard per scenario on training months and score validation months."""
     prepared = prepare(spark, data_dir)
+    assembled = {s: models.assemble(prepared.panel.where(F.col("scenario_name") == s), prepared.columns) for s in prepared.scenarios}
+    fitted = models.fit_all(
+        {s: partial(models.fit_logit, p.where(F.col("month_asof") <= DECISION_MONTH), "graduated_this_month") for s, p in assembled.items()}
+    )
 
     def score(s, part):
-        p = models.assemble(part, prepared.columns)
-        m = models.fit_logit(p.where(F.col("month_asof") <= DECISION_MONTH), "graduated_this_month")
-        return m.transform(p.where(F.col("month_asof") > DECISION_MONTH), "hazard").select("loan_id", "month_asof", "hazard")
+        p = assembled[s].where(F.col("month_asof") > DECISION_MONTH)
+        return fitted[s].transform(p, "hazard").select("loan_id", "month_asof", "hazard")
 
     return _by_scenario(prepared, score)
 
 
-def _decision_rows(prepared: Prepared) -> DataFrame:
-    d = features.decision_dataset(prepared.panel)
-    return features.stratified_split(d)
-
-
 def _uplift_scores(prepared: Prepared) -> DataFrame:
-    """Propensity and both outcome predictions for every decision loan, per scenario."""
+    """Propensity and both outcome predictions for every decision loan, per scenario.
 
-    def score(s, part):
-        d = models.assemble(features.stratified_split(features.decision_dataset(part)), prepared.columns)
-        d = materialise(d.drop("features"), d.sparkSession, "decision").transform(lambda x: models.assemble(x, prepared.columns))
+    The decision rows of each scenario are written once; the three models of
+    every scenario are then fitted concurrently on the training split.
+    """
+    decision = {}
+    tasks = {}
+    for s in prepared.scenarios:
+        part = prepared.panel.where(F.col("scenario_name") == s)
+        d = materialise(features.stratified_split(features.decision_dataset(part)), prepared.panel.sparkSession, "decision")
+        d = models.assemble(d, prepared.columns)
+        decision[s] = d
         train = d.where(F.col("split") == "train")
-        prop = models.fit_calibrated_trees(train, "treated")
-        m1 = models.fit_calibrated_trees(train.where(F.col("treated") == 1), "retained_within_h")
-        m0 = models.fit_calibrated_trees(train.where(F.col("treated") == 0), "retained_within_h")
-        out = prop.transform(d, "propensity")
-        out = m1.transform(out, "mu1_retention")
-        out = m0.transform(out, "mu0_retention")
+        tasks[(s, "propensity")] = partial(models.fit_calibrated_trees, train, "treated")
+        tasks[(s, "mu1_retention")] = partial(models.fit_calibrated_trees, train.where(F.col("treated") == 1), "retained_within_h")
+        tasks[(s, "mu0_retention")] = partial(models.fit_calibrated_trees, train.where(F.col("treated") == 0), "retained_within_h")
+    fitted = models.fit_all(tasks)
+
+    def score(s, _part):
+        out = decision[s]
+        for name in ("propensity", "mu1_retention", "mu0_retention"):
+            out = fitted[(s, name)].transform(out, name)
         out = models.clip_col(out, "propensity", *uplift.PROPENSITY_RANGE)
         out = models.clip_col(out, "mu1_retention", *uplift.OUTCOME_RANGE)
         return models.clip_col(out, "mu0_retention", *uplift.OUTCOME_RANGE).drop("features")
@@ -168,7 +178,9 @@ def retention_decision_run(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     out_dir = out_dir or new_work_dir(spark, "retention")
     prepared = prepare(spark, data_dir)
-    fitted = _hazard_models(prepared)
+    # the hazard fits and the uplift fits do not depend on each other: run them together
+    both = models.fit_all({"hazard": partial(_hazard_models, prepared), "uplift": partial(_uplift_scores, prepared)})
+    fitted, scores = both["hazard"], both["uplift"]
     for s, m in fitted.items():
         m.save(f"{out_dir}/models/hazard/{s}")
 
@@ -190,7 +202,6 @@ def retention_decision_run(spark: SparkSession, data_dir: str, out_dir: str | No
     evaluated = risk.join(outcomes, ["scenario_name", "loan_id"])
     surv_metrics = evaluate.survival_metrics(evaluated)
 
-    scores = _uplift_scores(prepared)
     upl = uplift.doubly_robust_ite(scores).withColumn("segment", uplift.segment())
     upl = materialise(upl, spark, "uplift-by-loan")
     write_stage_table(upl, out_dir, "eval", "uplift_by_loan")
@@ -208,8 +219,7 @@ def retention_decision_run(spark: SparkSession, data_dir: str, out_dir: str | No
         "scorecard": reports.validation_scorecard(
             evaluate.concordance_index(evaluated), evaluate.auc_by_horizon(evaluated), auuc, policy.policy_top_uplift(upl), effects
         ),
-        "risk_reasons": explain.reason_codes(snap.join(risk.select("scenario_name", "loan_id"), ["scenario_name", "loan_id"], "left_semi"),
-                                             _snapshot_weights(prepared), "hazard"),
+        "risk_reasons": _surrogate_reasons(prepared, risk, "prob_graduate_12m", "hazard"),
     }
     for name, df in reports_out.items():
         write_report_csv(df, f"{out_dir}/reports/{name}")
@@ -220,6 +230,22 @@ def retention_decision_run(spark: SparkSession, data_dir: str, out_dir: str | No
     return spark.read.parquet(f"{out_dir}/reports/targets")
 
 
-def _snapshot_weights(prepared: Prepared) -> dict:
-    # per-loan reasons weight every modelled feature equally in the published report
-    return {c: 1.0 for c in prepared.columns}
+def _surrogate_reasons(prepared: Prepared, scored: DataFrame, target: str, model_kind: str) -> DataFrame:
+    """Per-loan reasons from a ridge surrogate of ``target`` fitted per scenario.
+
+    A feature's weight is its surrogate coefficient times its deviation, so the
+    centred contribution (x - mean) / sd * weight is the surrogate's own term
+    for that loan. The fits are one aggregate each; only the coefficients
+    (one per feature) reach the driver.
+    """
+    out = None
+    for s in prepared.scenarios:
+        part = scored.where(F.col("scenario_name") == s).withColumns(
+            {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in prepared.columns}
+        )
+        coef = explain.ridge(part, prepared.columns, target, alpha=1.0).coefficients
+        sds = part.agg(*[F.stddev_pop(c).alias(c) for c in prepared.columns]).collect()[0]
+        weights = {c: float(b) * float(sds[c] or 0.0) for c, b in zip(prepared.columns, coef)}
+        reasons = explain.reason_codes(part, weights, model_kind)
+        out = reasons if out is None else out.unionByName(reasons)
+    return out
