@@ -78,13 +78,19 @@ def _bucket_expr(key: Column, edges: list, key_type) -> Column:
 
 
 def _edges(df: DataFrame, key: Column, buckets: int, seed: int = 17) -> tuple[list, object]:
+    """Bucket edges from a bounded sample: the rows with the smallest keyed hashes.
+
+    One job; each task keeps at most ``SAMPLE_PER_BUCKET * buckets`` rows
+    (a bounded top-k), and the pick depends only on the data, not on
+    partitioning.
+    """
     keyed = df.select(key.alias("k"))
     key_type = keyed.schema["k"].dataType
-    n = keyed.count()
-    if n == 0 or buckets <= 1:
+    if buckets <= 1:
         return [], key_type
-    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / n)
-    sample = sorted(tuple(r["k"]) for r in keyed.sample(False, fraction, seed).collect())
+    size = SAMPLE_PER_BUCKET * buckets
+    rows = keyed.orderBy(F.xxhash64(F.lit(seed), F.col("k"))).limit(size).collect()
+    sample = sorted(tuple(r["k"]) for r in rows)
     if not sample:
         return [], key_type
     picks = sorted({sample[(i * len(sample)) // buckets] for i in range(1, buckets)})
@@ -107,8 +113,8 @@ def rank_within(
     for quantiles. ``sums`` maps output names to value columns summed in that
     order. ``size_col``, if given, receives the group's row count.
 
-    Runs two small jobs at call time (a count and a bounded sample) to fix
-    the bucket edges.
+    Runs one small job at call time (a bounded sample) to fix the bucket
+    edges.
     """
     sums = dict(sums or {})
     by = list(by)

@@ -3,8 +3,10 @@ end-to-end decision run.
 
 The cleaned, featured panel is written once to the shared folder and every
 model reads it from there, so a lost executor recomputes from that table,
-not from the raw inputs. Fits loop over scenarios (each is its own book);
-everything else runs on all scenarios at once.
+not from the raw inputs. Each model is fitted once over all scenarios'
+rows (a scenario is a condition of the book, seen by the models through the
+market-rate features); the fits that do not depend on each other run
+concurrently. Surrogates, metrics and reports are per scenario.
 """
 
 from __future__ import annotations
@@ -45,81 +47,58 @@ def prepare(spark: SparkSession, data_dir: str) -> Prepared:
     return Prepared(panel, models.feature_columns(vocab), scenarios)
 
 
-def _by_scenario(prepared: Prepared, fn) -> DataFrame:
-    out = None
-    for s in prepared.scenarios:
-        part = fn(s, prepared.panel.where(F.col("scenario_name") == s))
-        out = part if out is None else out.unionByName(part)
-    return out
+def _hazard_model(prepared: Prepared) -> models.CalibratedTrees:
+    """The calibrated boosted-tree hazard, fitted on the training months."""
+    train = models.assemble(prepared.panel.where(F.col("month_asof") <= DECISION_MONTH), prepared.columns)
+    return models.fit_calibrated_trees(train, "graduated_this_month")
 
 
-def _hazard_models(prepared: Prepared):
-    """One calibrated boosted-tree hazard per scenario, fitted concurrently on its training months."""
-    tasks = {}
-    for s in prepared.scenarios:
-        p = models.assemble(prepared.panel.where(F.col("scenario_name") == s), prepared.columns)
-        tasks[s] = partial(models.fit_calibrated_trees, p.where(F.col("month_asof") <= DECISION_MONTH), "graduated_this_month")
-    return models.fit_all(tasks)
+def _score(model, df: DataFrame, columns: list[str], out: str) -> DataFrame:
+    return model.transform(models.assemble(df, columns), out).drop("features")
 
 
 def hazard_gbt(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit the boosted-tree hazard per scenario, save it, and score every loan-month."""
+    """Fit the boosted-tree hazard, save it, and score every loan-month."""
     out_dir = out_dir or new_work_dir(spark, "hazard-gbt")
     prepared = prepare(spark, data_dir)
-    fitted = _hazard_models(prepared)
-    for s, m in fitted.items():
-        m.save(f"{out_dir}/models/hazard/{s}")
-
-    def score(s, part):
-        scored = fitted[s].transform(models.assemble(part, prepared.columns), "hazard")
-        return scored.select("loan_id", "month_asof", survival.clip_hazard(F.col("hazard")).alias("hazard"))
-
-    return _by_scenario(prepared, score)
+    model = _hazard_model(prepared)
+    model.save(f"{out_dir}/models/hazard")
+    scored = _score(model, prepared.panel, prepared.columns, "hazard")
+    return scored.select("loan_id", "month_asof", survival.clip_hazard(F.col("hazard")).alias("hazard"))
 
 
 def hazard_logit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the L2 logistic hazard per scenario on training months and score validation months."""
+    """Fit the L2 logistic hazard on training months and score the validation months."""
     prepared = prepare(spark, data_dir)
-    assembled = {s: models.assemble(prepared.panel.where(F.col("scenario_name") == s), prepared.columns) for s in prepared.scenarios}
-    fitted = models.fit_all(
-        {s: partial(models.fit_logit, p.where(F.col("month_asof") <= DECISION_MONTH), "graduated_this_month") for s, p in assembled.items()}
-    )
-
-    def score(s, part):
-        p = assembled[s].where(F.col("month_asof") > DECISION_MONTH)
-        return fitted[s].transform(p, "hazard").select("loan_id", "month_asof", "hazard")
-
-    return _by_scenario(prepared, score)
+    data = models.assemble(prepared.panel, prepared.columns)
+    model = models.fit_logit(data.where(F.col("month_asof") <= DECISION_MONTH), "graduated_this_month")
+    return model.transform(data.where(F.col("month_asof") > DECISION_MONTH), "hazard").select("loan_id", "month_asof", "hazard")
 
 
 def _uplift_scores(prepared: Prepared) -> DataFrame:
-    """Propensity and both outcome predictions for every decision loan, per scenario.
+    """Propensity and both outcome predictions for every decision loan.
 
-    The decision rows of each scenario are written once; the three models of
-    every scenario are then fitted concurrently on the training split.
+    The decision rows are written once; the propensity model and the two
+    outcome models (offered, not offered) are fitted concurrently on the
+    training split.
     """
-    decision = {}
-    tasks = {}
-    for s in prepared.scenarios:
-        part = prepared.panel.where(F.col("scenario_name") == s)
-        d = materialise(features.stratified_split(features.decision_dataset(part)), prepared.panel.sparkSession, "decision")
-        d = models.assemble(d, prepared.columns)
-        decision[s] = d
-        train = d.where(F.col("split") == "train")
-        tasks[(s, "propensity")] = partial(models.fit_calibrated_trees, train, "treated")
-        tasks[(s, "mu1_retention")] = partial(models.fit_calibrated_trees, train.where(F.col("treated") == 1), "retained_within_h")
-        tasks[(s, "mu0_retention")] = partial(models.fit_calibrated_trees, train.where(F.col("treated") == 0), "retained_within_h")
-    fitted = models.fit_all(tasks)
-
-    def score(s, _part):
-        out = decision[s]
-        for name in ("propensity", "mu1_retention", "mu0_retention"):
-            out = fitted[(s, name)].transform(out, name)
-        out = models.clip_col(out, "propensity", *uplift.PROPENSITY_RANGE)
-        out = models.clip_col(out, "mu1_retention", *uplift.OUTCOME_RANGE)
-        return models.clip_col(out, "mu0_retention", *uplift.OUTCOME_RANGE).drop("features")
-
-    return _by_scenario(prepared, score)
+    spark = prepared.panel.sparkSession
+    decision = materialise(features.stratified_split(features.decision_dataset(prepared.panel)), spark, "decision")
+    d = models.assemble(decision, prepared.columns)
+    train = d.where(F.col("split") == "train")
+    fitted = models.fit_all(
+        {
+            "propensity": partial(models.fit_calibrated_trees, train, "treated"),
+            "mu1_retention": partial(models.fit_calibrated_trees, train.where(F.col("treated") == 1), "retained_within_h"),
+            "mu0_retention": partial(models.fit_calibrated_trees, train.where(F.col("treated") == 0), "retained_within_h"),
+        }
+    )
+    out = d
+    for name in ("propensity", "mu1_retention", "mu0_retention"):
+        out = fitted[name].transform(out, name)
+    out = models.clip_col(out, "propensity", *uplift.PROPENSITY_RANGE)
+    out = models.clip_col(out, "mu1_retention", *uplift.OUTCOME_RANGE)
+    return models.clip_col(out, "mu0_retention", *uplift.OUTCOME_RANGE).drop("features")
 
 
 def propensity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,38 +109,34 @@ def t_learner(spark: SparkSession, data_dir: str) -> DataFrame:
     return _uplift_scores(prepare(spark, data_dir)).select("loan_id", "mu0_retention", "mu1_retention")
 
 
-def _risk_rows(prepared: Prepared, fitted) -> DataFrame:
-    snap = features.asof_snapshot(prepared.panel, DECISION_MONTH, 0.0)
-
-    def score(s, part):
-        return fitted[s].transform(models.assemble(part, prepared.columns), "hazard").drop("features")
-
-    out = None
-    for s in prepared.scenarios:
-        part = score(s, snap.where(F.col("scenario_name") == s))
-        out = part if out is None else out.unionByName(part)
-    return out
+def _filled(df: DataFrame, columns: list[str]) -> DataFrame:
+    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in columns})
 
 
 def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Permutation importance of a ridge surrogate (penalty 1) of the fitted hazard, per scenario."""
+    """Permutation importance of a ridge surrogate (penalty 1) of the fitted hazard, per scenario.
+
+    Each surrogate is one aggregate over the scenario's open loans; only one
+    number per feature reaches the driver.
+    """
     prepared = prepare(spark, data_dir)
-    rows = materialise(_risk_rows(prepared, _hazard_models(prepared)), spark, "risk-rows")
+    snap = features.asof_snapshot(prepared.panel, DECISION_MONTH, 0.0)
+    rows = materialise(_score(_hazard_model(prepared), snap, prepared.columns, "hazard"), spark, "risk-rows")
     out = []
     for s in prepared.scenarios:
-        part = rows.where(F.col("scenario_name") == s).withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in prepared.columns})
+        part = _filled(rows.where(F.col("scenario_name") == s), prepared.columns)
         for f, imp in explain.permutation_importance(part, prepared.columns, "hazard", alpha=1.0):
             out.append((s, "hazard", f, float(imp)))
     return spark.createDataFrame(out, "scenario_name string, model_kind string, feature string, importance double")
 
 
 def uplift_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """|coefficient| of a ridge (penalty 2) of the doubly robust ITE on standardised features."""
+    """|coefficient| of a ridge (penalty 2) of the doubly robust ITE on standardised features, per scenario."""
     prepared = prepare(spark, data_dir)
     scored = materialise(uplift.doubly_robust_ite(_uplift_scores(prepared)), spark, "uplift-rows")
     out = []
     for s in prepared.scenarios:
-        part = scored.where(F.col("scenario_name") == s).withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in prepared.columns})
+        part = _filled(scored.where(F.col("scenario_name") == s), prepared.columns)
         for f, imp in explain.standardised_coefficients(part, prepared.columns, "ite_retention_12m", alpha=2.0):
             out.append((s, "uplift", f, float(imp)))
     return spark.createDataFrame(out, "scenario_name string, model_kind string, feature string, importance double")
@@ -170,30 +145,21 @@ def uplift_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_decision_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: float = 50000.0, offer_bps: int = 100) -> DataFrame:
     """The retention job end to end.
 
-    Cleans and features the panel, fits the hazard and the uplift models per
-    scenario, scores the book at the decision month, values offers, and
-    publishes per scenario: risk by loan, uplift by loan, model metrics,
+    Cleans and features the panel, fits the hazard and the uplift models,
+    scores the book at the decision month, values offers, and publishes per
+    scenario: risk by loan, uplift by loan, model metrics,
     calibration, lift, frontier, policies, drivers, reasons and the target
     list. Returns the target list as written.
     """
     out_dir = out_dir or new_work_dir(spark, "retention")
     prepared = prepare(spark, data_dir)
-    # the hazard fits and the uplift fits do not depend on each other: run them together
-    both = models.fit_all({"hazard": partial(_hazard_models, prepared), "uplift": partial(_uplift_scores, prepared)})
-    fitted, scores = both["hazard"], both["uplift"]
-    for s, m in fitted.items():
-        m.save(f"{out_dir}/models/hazard/{s}")
+    # the hazard fit and the uplift fits do not depend on each other: run them together
+    both = models.fit_all({"hazard": partial(_hazard_model, prepared), "uplift": partial(_uplift_scores, prepared)})
+    hazard, scores = both["hazard"], both["uplift"]
+    hazard.save(f"{out_dir}/models/hazard")
 
     snap = features.asof_snapshot(prepared.panel, DECISION_MONTH, 0.0)
-
-    def hazard_score(df):
-        out = None
-        for s in prepared.scenarios:
-            part = fitted[s].transform(models.assemble(df.where(F.col("scenario_name") == s), prepared.columns), "hazard").drop("features")
-            out = part if out is None else out.unionByName(part)
-        return out
-
-    risk = survival.survival_summary(snap, hazard_score)
+    risk = survival.survival_summary(snap, lambda df: _score(hazard, df, prepared.columns, "hazard"))
     risk = survival.risk_decile(risk)
     risk = materialise(risk, spark, "risk-by-loan")
     write_stage_table(risk, out_dir, "eval", "risk_by_loan")
