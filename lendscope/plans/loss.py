@@ -54,6 +54,16 @@ def exposure_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return loss.expected_loss_by_exposure(loss.attach_rates(exposures, pd_rates, lgd_rates), scenarios, HORIZON_YEARS)
 
 
+def product_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance, expected loss, default balance and count per product under every stress scenario.
+
+    The valid exposures are summed to (product, risk tier) segments before the
+    scenarios are attached, so the scenario fan-out multiplies segments, not
+    exposures.
+    """
+    return loss.loss_by_product(_segments(spark, data_dir))
+
+
 def timing_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     (timing,) = _read(spark, data_dir, "default_timing")
     return loss.expand_timing(timing, HORIZON_MONTHS)

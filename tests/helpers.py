@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -30,6 +31,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp) and v.tzinfo is not None:
         return v.tz_convert("UTC").tz_localize(None)
     if hasattr(v, "item"):

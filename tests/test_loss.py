@@ -16,6 +16,7 @@ CASES = [
     (jobs.portfolio_loss_curve, jobs.PORTFOLIO_LOSS_CURVE_SQL),
     (jobs.loss_kpis, jobs.KPI_RECORD_SQL),
     (jobs.loss_stress_report, jobs.LOSS_BY_PRODUCT_SQL),
+    (jobs.product_losses, jobs.LOSS_BY_PRODUCT_SQL),
     (jobs.portfolio_checks, jobs.PORTFOLIO_CHECKS_SQL),
     (jobs.rate_checks, jobs.RATE_CHECKS_SQL),
     (jobs.timing_checks, jobs.TIMING_CHECKS_SQL),
