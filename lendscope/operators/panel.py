@@ -14,17 +14,16 @@ def current_panel(loan_months: DataFrame, cluster_by_loan: bool = True) -> DataF
 
     Re-sent copies share ``loaded_at`` and are identical, so any of them may be
     kept. With ``cluster_by_loan`` the rows are hash-partitioned by
-    (scenario_name, loan_id) *before* the de-duplicating aggregate; the later
-    per-loan windows then need no second shuffle. A scenario is fixed per loan,
-    so grouping by it changes nothing.
+    (scenario_name, loan_id) *before* de-duplicating; the later per-loan
+    windows then need no second shuffle, and the de-duplicating sort
+    (loan, month, newest first) already orders rows for them. Written as a
+    window filter rather than an aggregate over whole rows so that columns a
+    job does not use are pruned from the scan. A scenario is fixed per loan,
+    so partitioning by it changes nothing.
     """
-    cols = loan_months.columns
-    rest = [c for c in cols if c not in ("scenario_name", "loan_id", "month_asof")]
     src = loan_months.repartition(*LOAN_KEY) if cluster_by_loan else loan_months
-    latest = src.groupBy("scenario_name", "loan_id", "month_asof").agg(
-        F.max_by(F.struct(*rest), F.col("loaded_at")).alias("__row")
-    )
-    return latest.select("scenario_name", "loan_id", "month_asof", "__row.*").select(*cols)
+    newest = Window.partitionBy(*LOAN_KEY, "month_asof").orderBy(F.col("loaded_at").desc())
+    return src.withColumn("__version", F.row_number().over(newest)).where(F.col("__version") == 1).drop("__version")
 
 
 def loan_window() -> Window:

@@ -191,7 +191,7 @@ def retention_decision_run(spark: SparkSession, data_dir: str, out_dir: str | No
         write_report_csv(df, f"{out_dir}/reports/{name}")
 
     chosen = policy.choose_targets(upl, bps=offer_bps, budget=budget)
-    targets = reports.target_list(chosen, risk, limit=1_000_000_000)
+    targets = reports.target_list(chosen, risk, limit=None)
     targets.write.mode("overwrite").parquet(f"{out_dir}/reports/targets")
     return spark.read.parquet(f"{out_dir}/reports/targets")
 
