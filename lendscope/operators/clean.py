@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.exprs import clip
 from lendscope.functions.ranking import exact_quantiles
 from lendscope.operators.panel import LOAN_KEY
+from lendscope.session import materialise
 
 # Canonical introducer names, and the extra spellings accepted for them
 # (after trimming, lower-casing and joining separators with "_").
@@ -90,7 +91,9 @@ def clean_borrowers(borrowers: DataFrame) -> DataFrame:
         introducer_unmapped("introducer").alias("unmapped"),
         F.col("income").isNull().cast("int").alias("income_missing_raw"),
     ).withColumn("introducer_missing_raw", F.col("introducer_clean").isNull().cast("int"))
-    imputed = impute_group_median(b, "income", "introducer_clean", "income_imputed", tiebreak=("customer_id",))
+    # each exact quantile fixes its bucket edges with an eager job over its input; writing the
+    # imputed table once stops the later quantiles re-running the earlier ones
+    imputed = materialise(impute_group_median(b, "income", "introducer_clean", "income_imputed", tiebreak=("customer_id",)), purpose="borrowers-imputed")
     return winsorise(imputed, "income_imputed", "income_clean", (), *INCOME_CLIP, tiebreak=("customer_id",))
 
 
@@ -150,6 +153,9 @@ def clean_panel(panel: DataFrame, borrowers_clean: DataFrame) -> DataFrame:
         asof_score().alias("__score"),
         filled_balance().alias("balance_filled"),
     )
+    # written once: the clip bounds need an eager pass over the filled panel, and the final
+    # result another; without this both would redo the join and the per-loan windows
+    staged = materialise(staged, purpose="panel-filled")
     wins = winsorise(staged, "balance_filled", "__balance", ("scenario_name",), *BALANCE_CLIP, tiebreak=("loan_id", "month_asof"))
     return wins.withColumns(
         {
