@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendscope.session import new_work_dir
-from lendscope.sources.current import DEFAULT_BUCKETS, merge_batch, read_current
+from lendscope.sources.current import DEFAULT_BUCKETS, buckets_for, bytes_under, merge_batch, read_current
 from lendscope.sources.stage import read_stage_table, write_stage_table
 from lendscope.sources.tables import SCHEMAS, read_table
 
@@ -38,10 +38,18 @@ def upsert_arrivals(spark: SparkSession, arrivals: DataFrame, panel_path: str, n
     return years
 
 
-def panel_upserted(spark: SparkSession, data_dir: str, panel_path: str | None = None) -> DataFrame:
-    """The current panel built by upserting every arrival batch of ``loan_months``."""
+def panel_upserted(spark: SparkSession, data_dir: str, panel_path: str | None = None, n_buckets: int | None = None) -> DataFrame:
+    """The current panel built by upserting every arrival batch of ``loan_months``.
+
+    Without ``n_buckets`` the table's cells are sized from the stored size of
+    the arrivals (see ``sources.current.buckets_for``).
+    """
     panel_path = panel_path or new_work_dir(spark, "current-panel")
-    upsert_arrivals(spark, read_table(spark, data_dir, "loan_months"), panel_path)
+    arrivals = read_table(spark, data_dir, "loan_months")
+    if n_buckets is None:
+        months = arrivals.agg(F.count_distinct("month_asof")).collect()[0][0] or 1
+        n_buckets = buckets_for(bytes_under(spark, f"{data_dir.rstrip('/')}/loan_months.parquet"), months)
+    upsert_arrivals(spark, arrivals, panel_path, n_buckets)
     return read_current(spark, panel_path, SCHEMAS["loan_months"]).select(*UPSERT_COLUMNS)
 
 

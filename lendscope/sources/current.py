@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_BUCKETS = 8
+MAX_BUCKETS = 1024
+CELL_BYTES = 128 * 1024 * 1024
 BUCKET = "bucket"
 
 
@@ -30,6 +32,24 @@ def bucket_of(key: str, n_buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
 
 
+def bytes_under(spark: SparkSession, path: str) -> int:
+    """Stored size of a file or folder, from the file system's summary (no data read)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return int(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength())
+
+
+def buckets_for(total_bytes: int, months: int, cell_bytes: int = CELL_BYTES) -> int:
+    """Buckets per month so that a (month, bucket) cell holds about ``cell_bytes`` of Parquet.
+
+    Fixed when a table is created: a few cells for a small book, up to
+    ``MAX_BUCKETS`` per month for a very large one, so a merge rewrites cells
+    of a sensible size instead of many tiny files or a few huge ones.
+    """
+    per_month = total_bytes / max(1, months)
+    return int(max(1, min(MAX_BUCKETS, -(-per_month // cell_bytes))))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
