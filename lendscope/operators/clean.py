@@ -98,18 +98,26 @@ def clean_borrowers(borrowers: DataFrame) -> DataFrame:
 
 
 def fill_income(panel: DataFrame, borrowers_clean: DataFrame) -> DataFrame:
-    """Panel income where present (left as it is), else the borrower's cleaned income."""
+    """Panel income where present (left as it is), else the borrower's cleaned income.
+
+    The panel is never shuffled by customer, whose rows can be heavily skewed
+    (one fleet customer may own a large share of all loans): borrower values
+    are attached to the distinct (scenario, loan, customer) pairs, a table the
+    size of the loan book, and those are joined back on the loan key, by
+    which the panel is already partitioned. Matching the customer as well
+    keeps exactly one borrower row per panel row even if a loan were listed
+    under two customers.
+    """
     dim = borrowers_clean.select(
-        "customer_id",
+        F.col("customer_id").alias("__cust"),
         F.col("income_clean").alias("__b_income"),
         F.col("base_credit_score").alias("__b_score"),
         F.col("income_missing_raw").alias("__b_income_missing"),
         F.col("introducer_missing_raw").alias("__b_intro_missing"),
         F.lit(1).alias("__b_hit"),
     )
-    # large dimension: left to adaptive execution (broadcast by size, else a shuffle join
-    # whose skewed customer partitions are split)
-    joined = panel.join(dim, "customer_id", "left")
+    per_loan = panel.select(*LOAN_KEY, F.col("customer_id").alias("__cust")).distinct().join(dim, "__cust", "left")
+    joined = panel.join(per_loan, list(LOAN_KEY), "left").where(F.col("__cust").eqNullSafe(F.col("customer_id"))).drop("__cust")
     return joined.withColumns(
         {
             "income_filled": F.coalesce(F.col("income"), F.col("__b_income")),
