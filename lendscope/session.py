@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,8 +30,17 @@ def build_session(master: str | None = None, app_name: str = "lendscope", conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; jobs write intermediate tables there."""
+    """The shared folder named by ``spark.checkpoint.dir``; jobs write intermediate tables there.
+
+    A local-mode session (driver and executors in one process) with no folder
+    set gets a fresh temporary one; on a cluster an unset folder is an error,
+    since a machine-local folder is not visible to other executors.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="lendscope-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for intermediate tables")
     return root.rstrip("/")
