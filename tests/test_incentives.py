@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from lendscope.operators import incentives
 from lendscope.plans import incentives as jobs
