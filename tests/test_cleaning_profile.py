@@ -54,3 +54,21 @@ def test_approx_profile_within_bounds(spark, sf_dir):
     assert abs(approx["balance"]["unique_count"] - exact["u"]) <= 0.05 * exact["u"]
     ranks = run_sql(sf_dir, f"SELECT count(*) FILTER (WHERE balance <= {approx['balance']['p50']}) AS r FROM loan_months").iloc[0]
     assert abs(ranks["r"] - 0.5 * exact["n"]) <= 0.01 * 37716 + 1
+
+
+def test_income_fill_keeps_one_row_per_panel_row_for_a_hot_customer(spark):
+    from lendscope.operators.clean import fill_income
+
+    # made-up rows: customer 1 owns nine of ten loans; loan 10 is also listed under customer 3
+    panel = spark.createDataFrame(
+        [("base", loan, 1 if loan < 10 else 2, m, None if m == 2 else 50000.0) for loan in range(1, 11) for m in (1, 2)]
+        + [("base", 10, 3, 3, None)],
+        "scenario_name string, loan_id long, customer_id long, month_asof int, income double",
+    ).repartition("scenario_name", "loan_id")
+    borrowers = spark.createDataFrame(
+        [(1, 40000.0, 700.0, 0, 0), (2, 60000.0, 650.0, 1, 0), (3, 70000.0, 600.0, 0, 1)],
+        "customer_id long, income_clean double, base_credit_score double, income_missing_raw int, introducer_missing_raw int",
+    )
+    got = {(r["loan_id"], r["month_asof"]): r["income_filled"] for r in fill_income(panel, borrowers).collect()}
+    assert len(got) == 21
+    assert got[(1, 1)] == 50000.0 and got[(1, 2)] == 40000.0 and got[(10, 2)] == 60000.0 and got[(10, 3)] == 70000.0

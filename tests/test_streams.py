@@ -62,3 +62,12 @@ def test_stream_restarts_without_loss_or_double_counting(spark, small_dir):
     sql = f"SELECT {', '.join(cols)} FROM loan_months QUALIFY row_number() OVER (PARTITION BY loan_id, month_asof ORDER BY loaded_at DESC) = 1"
     assert_same(read_current(spark, panel, PANEL_SCHEMA), small_dir, sql)
     assert_same(read_book(spark, book), small_dir, MONTHLY_BOOK_SQL)
+
+
+def test_cells_are_sized_from_stored_bytes():
+    from lendscope.sources.current import MAX_BUCKETS, buckets_for
+
+    assert buckets_for(0, 48) == 1
+    assert buckets_for(9_400_000, 48) == 1
+    assert buckets_for(48 * 128 * 1024 * 1024 * 10, 48) == 10
+    assert buckets_for(100 * 2**40, 48) == MAX_BUCKETS
