@@ -57,6 +57,39 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+LAYOUT_FILE = "_bucket_count"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def table_buckets(spark: SparkSession, path: str, requested: int) -> int:
+    """The bucket count the table at ``path`` was created with, else ``requested``.
+
+    A table's layout is fixed when it is created: merging with another count
+    would put one loan's versions in two buckets, so the recorded count wins.
+    """
+    fs, marker = _fs_path(spark, f"{path.rstrip('/')}/{LAYOUT_FILE}")
+    if not fs.exists(marker):
+        return requested
+    stream = fs.open(marker)
+    try:
+        return int(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip())
+    finally:
+        stream.close()
+
+
+def _record_buckets(spark: SparkSession, path: str, n_buckets: int) -> None:
+    fs, marker = _fs_path(spark, f"{path.rstrip('/')}/{LAYOUT_FILE}")
+    if not fs.exists(marker):
+        out = fs.create(marker, True)
+        out.writeBytes(str(int(n_buckets)))
+        out.close()
+
+
 def latest_versions(df: DataFrame, key: Sequence[str], version: str, cluster: Sequence[str] = ()) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version`` (equal versions are copies).
 
@@ -94,6 +127,7 @@ def merge_batch(
     spark = batch.sparkSession
     cols = batch.columns
     schema = batch.schema
+    n_buckets = table_buckets(spark, path, n_buckets)
     staged_batch = batch.withColumn(BUCKET, bucket_of(bucket_key, n_buckets))
     cells = [(r[0], r[1]) for r in staged_batch.select(month, BUCKET).distinct().collect()]
     if not cells:
@@ -110,5 +144,6 @@ def merge_batch(
     # Dynamic overwrite stages the new cells and swaps them in at job commit, so the plan may
     # read the cells it replaces; the aggregate already clusters rows by cell, one writer each.
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(month, BUCKET).parquet(path)
+    _record_buckets(spark, path, n_buckets)
     return sorted({m for m, _ in cells})
 

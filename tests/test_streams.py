@@ -71,3 +71,16 @@ def test_cells_are_sized_from_stored_bytes():
     assert buckets_for(9_400_000, 48) == 1
     assert buckets_for(48 * 128 * 1024 * 1024 * 10, 48) == 10
     assert buckets_for(100 * 2**40, 48) == MAX_BUCKETS
+
+
+def test_a_table_keeps_the_bucket_count_it_was_created_with(spark, small_dir):
+    from lendscope.sources.current import table_buckets
+
+    raw = read_table(spark, small_dir, "loan_months")
+    path = _scratch("layout") + "/t"
+    cut = F.col("loaded_at") < F.lit("2024-06-01").cast("timestamp")
+    merge_batch(raw.where(cut), path, n_buckets=3)
+    merge_batch(raw.where(~cut), path, n_buckets=5)
+    assert table_buckets(spark, path, 99) == 3
+    got = read_current(spark, path, PANEL_SCHEMA)
+    assert got.count() == got.select("loan_id", "month_asof").distinct().count() == raw.select("loan_id", "month_asof").distinct().count()
