@@ -1,25 +1,28 @@
-"""Exact ranks, running sums and quantiles within large groups.
+"""Exact ranks, running sums and quantiles within groups of any size.
 
 A window partitioned only by scenario would put every loan of a scenario into
-one task. Instead, bucket edges on (group, sort key) are taken once from a
-bounded sample and written into the plan as literals; each row's bucket is a
-binary search over them. Buckets are counted and summed (a table of
-groups x buckets rows), the per-bucket offsets are broadcast, and the window
-runs inside each bucket. The result equals a plain ``row_number`` / running
-``sum`` over the whole group, no task holds more than one bucket, and because
-the edges are literals every re-execution assigns the same buckets.
+one task. Instead the rows are written once, then dealt into ranges of
+(group, sort key) and written in that order, each with its place in its range.
+A range's size and sums are a small table; their running totals turn places
+into ranks. No step needs a whole group in one task: rows that tie are told
+apart by a hash of the whole row, and quantiles first count equal values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLE_PER_BUCKET = 64
-MAX_BUCKETS = 512
+from lendscope.session import materialise
+
+# A range holds between these two numbers of rows: small inputs still use the
+# configured parallelism, large ones get as many ranges as their row count asks for.
+MIN_ROWS_PER_RANGE = 10_000
+MAX_ROWS_PER_RANGE = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -42,59 +45,30 @@ def desc(c, nulls_last: bool = True) -> OrderKey:
     return OrderKey(F.col(c) if isinstance(c, str) else c, False, nulls_last)
 
 
-def default_buckets(df: DataFrame) -> int:
-    return max(1, min(MAX_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-
-
-def _key_struct(by: Sequence[str], order: Sequence[OrderKey]) -> Column:
-    """A struct whose natural ascending order is the requested order; every field is non-null."""
-    fields = []
-    for c in by:
-        fields += [F.col(c).isNull().cast("int"), F.coalesce(F.col(c), F.lit(""))]
-    for k in order:
-        flag = k.expr.isNull().cast("int")
-        if not k.nulls_last:
-            flag = 1 - flag
-        value = k.expr if k.ascending else -k.expr
-        fields += [flag, value]
-    return F.struct(*[f.alias(f"f{i}") for i, f in enumerate(fields)])
-
-
-def _bucket_expr(key: Column, edges: list, key_type) -> Column:
-    """Number of edges strictly below ``key`` by binary search over literal edges."""
-    lits = []
-    for e in edges:
-        vals = [None if v is None else v for v in e]
-        lits.append(F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(vals, key_type.fields)]))
-
-    def tree(lo: int, hi: int) -> Column:
-        # answer lies in [lo, hi]: the count of edges < key
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2  # compare with edge index mid
-        return F.when(lits[mid] < key, tree(mid + 1, hi)).otherwise(tree(lo, mid))
-
-    return tree(0, len(lits)) if lits else F.lit(0)
-
+def range_count(rows: int, parallelism: int) -> int:
+    """How many ranges to deal ``rows`` into; it grows with the rows and has no upper limit."""
+    fewest = -(-rows // MAX_ROWS_PER_RANGE)
+    return max(1, fewest, min(parallelism, -(-rows // MIN_ROWS_PER_RANGE)))
+
+
+def _stored_in_order(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` written in ``order``, with ``__range`` (ascending ranges) and ``__place`` (from 0 in each)."""
+    stored = materialise(df, purpose="unranked")
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = range_count(stored.count(), partitions)
+    at = F.monotonically_increasing_id()  # partition number in the upper 31 bits, place in the lower 33
+    ordered = stored.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    placed = materialise(ordered.withColumn("__at", at), purpose="ranges")
+    return placed.select(
+        *df.columns,
+        F.shiftright("__at", 33).alias("__range"),
+        F.col("__at").bitwiseAND(F.lit((1 << 33) - 1)).alias("__place"),
+    )
 
-def _edges(df: DataFrame, key: Column, buckets: int, seed: int = 17) -> tuple[list, object]:
-    """Bucket edges from a bounded sample: the rows with the smallest keyed hashes.
 
-    One job; each task keeps at most ``SAMPLE_PER_BUCKET * buckets`` rows
-    (a bounded top-k), and the pick depends only on the data, not on
-    partitioning.
-    """
-    keyed = df.select(key.alias("k"))
-    key_type = keyed.schema["k"].dataType
-    if buckets <= 1:
-        return [], key_type
-    size = SAMPLE_PER_BUCKET * buckets
-    rows = keyed.orderBy(F.xxhash64(F.lit(seed), F.col("k"))).limit(size).collect()
-    sample = sorted(tuple(r["k"]) for r in rows)
-    if not sample:
-        return [], key_type
-    picks = sorted({sample[(i * len(sample)) // buckets] for i in range(1, buckets)})
-    return picks, key_type
+def _same(left: DataFrame, right: DataFrame, names: Sequence[str]) -> Column:
+    """Equality on ``names`` in which null equals null."""
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[f"__g_{c}"]) for c in names])
 
 
 def rank_within(
@@ -104,50 +78,48 @@ def rank_within(
     rank_col: str = "rank",
     sums: dict[str, Column] | None = None,
     size_col: str | None = None,
-    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``rank_col`` = row_number over ``order`` within ``by``, and inclusive running sums.
 
-    ``order`` must be a total order within a group (end it with a key column)
-    for a unique rank; with ties the values at equal keys are still correct
-    for quantiles. ``sums`` maps output names to value columns summed in that
-    order. ``size_col``, if given, receives the group's row count.
+    ``order`` should be a total order within a group (end it with a key
+    column); rows that tie are ordered by a hash of the row, so only identical
+    rows are interchangeable. A null in ``by`` is a group like any other.
+    ``sums`` maps output names to value columns summed in that order.
+    ``size_col``, if given, receives the group's row count.
 
-    Runs one small job at call time (a bounded sample) to fix the bucket
-    edges.
+    Writes the rows to the shared work folder at call time.
     """
-    sums = dict(sums or {})
-    by = list(by)
-    nb = buckets or default_buckets(df)
-    key = _key_struct(by, order)
-    edges, key_type = _edges(df, key, nb)
-    tmp = df
-    for name, value in sums.items():
-        tmp = tmp.withColumn(f"__v_{name}", value)
-    bucketed = tmp.withColumn("__bucket", _bucket_expr(key, edges, key_type))
-    per_bucket = bucketed.groupBy(*by, "__bucket").agg(
-        F.count(F.lit(1)).alias("__n"), *[F.sum(f"__v_{k}").alias(f"__s_{k}") for k in sums]
+    by, sums = list(by), dict(sums or {})
+    valued = df.withColumns({f"__v_{name}": value for name, value in sums.items()}) if sums else df
+    simple = [c for c, kind in df.dtypes if not kind.startswith(("map", "variant"))]
+    keys = [*[F.col(c).asc_nulls_first() for c in by], *[k.sort_column() for k in order], F.xxhash64(*simple)]
+    placed = _stored_in_order(valued, keys)
+
+    per_range = placed.groupBy(*by, "__range").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.min("__place").alias("__first"),
+        *[F.sum(f"__v_{k}").alias(f"__s_{k}") for k in sums],
     )
-    before = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)
-    offsets = per_bucket.select(
-        *by,
-        "__bucket",
-        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"),
+    before = whole.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select(
+        *[F.col(c).alias(f"__g_{c}") for c in [*by, "__range"]],
+        (F.coalesce(F.sum("__n").over(before), F.lit(0)) - F.col("__first") + 1).alias("__off"),
         F.sum("__n").over(whole).alias("__size"),
         *[F.coalesce(F.sum(f"__s_{k}").over(before), F.lit(0)).alias(f"__o_{k}") for k in sums],
     )
-    # groups x buckets rows: bounded by the bucket count per group
-    joined = bucketed.join(F.broadcast(offsets), [*by, "__bucket"], "inner")
-    inside = Window.partitionBy(*by, "__bucket").orderBy(*[k.sort_column() for k in order])
-    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = joined.withColumn(rank_col, (F.row_number().over(inside) + F.col("__off")).cast("long"))
-    for k in sums:
-        out = out.withColumn(k, F.coalesce(F.sum(f"__v_{k}").over(running), F.lit(0)) + F.col(f"__o_{k}"))
+    joined = placed.join(offsets, _same(placed, offsets, [*by, "__range"]))
+    running = Window.partitionBy("__range", *by).orderBy("__place").rowsBetween(Window.unboundedPreceding, 0)
+    added = {rank_col: (F.col("__place") + F.col("__off")).cast("long")}
+    added |= {k: F.coalesce(F.sum(f"__v_{k}").over(running), F.lit(0)) + F.col(f"__o_{k}") for k in sums}
     if size_col:
-        out = out.withColumn(size_col, F.col("__size").cast("long"))
-    drop = ["__bucket", "__off", "__size"] + [f"__v_{k}" for k in sums] + [f"__o_{k}" for k in sums]
-    return out.drop(*drop)
+        added[size_col] = F.col("__size").cast("long")
+    return joined.select(*[F.col(c) for c in df.columns if c not in added], *[v.alias(k) for k, v in added.items()])
+
+
+def _holds(position: Column) -> Column:
+    """Whether a run of equal values covers this position (from 0) of its group."""
+    return (F.col("__upto") - F.col("__c") <= position) & (position < F.col("__upto"))
 
 
 def exact_quantiles(
@@ -156,39 +128,38 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     names: Sequence[str],
-    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Quantiles interpolated linearly between order statistics, per group, exactly.
 
-    Ranks the non-null values with :func:`rank_within` and picks the two order
-    statistics around each position ``p * (n - 1)``; no group's values are ever
-    gathered in one place. Returns one row per group with one column per name.
+    Equal values are counted first, so a value that most rows share is one row
+    from then on; the counts are accumulated in value order and the two order
+    statistics around each position ``p * (n - 1)`` picked. Null values are left
+    out. Returns one row per group (null included) with one column per name.
     """
     by = list(by)
-    vals = df.select(*by, F.col(value).alias("__x"), *tiebreak).where(F.col("__x").isNotNull())
-    ranked = rank_within(vals, by, [asc("__x"), *[asc(t) for t in tiebreak]], rank_col="__r", size_col="__n")
-    probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-    pos = F.transform(probs_arr, lambda p: F.floor(p * (F.col("__n") - 1)).cast("long"))
-    wanted = F.exists(pos, lambda lo: (F.col("__r") - 1 == lo) | (F.col("__r") - 2 == lo))
-    picked = ranked.where(wanted)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("__x")).agg(F.count(F.lit(1)).alias("__c"))
+    upto = rank_within(counts, by, [asc("__x")], rank_col="__r", sums={"__upto": F.col("__c")})
+    totals = upto.groupBy(*[F.col(c).alias(f"__g_{c}") for c in by]).agg(F.max("__upto").alias("__n"))
+    sized = upto.join(totals, _same(upto, totals, by)) if by else upto.crossJoin(totals)  # one row of totals
     aggs = []
     for p, name in zip(probs, names):
         exact = F.lit(float(p)) * (F.col("__n") - 1)
         lo = F.floor(exact).cast("long")
-        aggs.append(
-            (
-                F.max(F.when(F.col("__r") - 1 == lo, F.col("__x"))).alias(f"__lo_{name}"),
-                F.max(F.when(F.col("__r") - 2 == lo, F.col("__x"))).alias(f"__hi_{name}"),
-                F.max(exact - lo).alias(f"__f_{name}"),
-            )
+        aggs += [
+            F.max(F.when(_holds(lo), F.col("__x"))).alias(f"__lo_{name}"),
+            F.max(F.when(_holds(lo + 1), F.col("__x"))).alias(f"__hi_{name}"),
+            F.max(exact - lo).alias(f"__f_{name}"),
+        ]
+    return (
+        sized.groupBy(*by)
+        .agg(*aggs)
+        .select(
+            *by,
+            *[
+                F.when(F.col(f"__hi_{n}").isNull(), F.col(f"__lo_{n}"))
+                .otherwise(F.col(f"__lo_{n}") + (F.col(f"__hi_{n}") - F.col(f"__lo_{n}")) * F.col(f"__f_{n}"))
+                .alias(n)
+                for n in names
+            ],
         )
-    grouped = picked.groupBy(*by).agg(*[a for triple in aggs for a in triple])
-    return grouped.select(
-        *by,
-        *[
-            F.when(F.col(f"__hi_{n}").isNull(), F.col(f"__lo_{n}"))
-            .otherwise(F.col(f"__lo_{n}") + (F.col(f"__hi_{n}") - F.col(f"__lo_{n}")) * F.col(f"__f_{n}"))
-            .alias(n)
-            for n in names
-        ],
     )

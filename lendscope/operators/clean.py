@@ -58,22 +58,22 @@ def introducer_unmapped(c) -> Column:
     return F.when(norm.isNull() | (norm == ""), 0).when(standardise_introducer(c).isNull(), 1).otherwise(0)
 
 
-def impute_group_median(df: DataFrame, value: str, group: str, out: str, tiebreak: tuple = ()) -> DataFrame:
+def impute_group_median(df: DataFrame, value: str, group: str, out: str) -> DataFrame:
     """Fill nulls of ``value`` with the median of its ``group`` (none for a null group),
     then with the median of that filled column over all rows."""
-    medians = exact_quantiles(df.where(F.col(group).isNotNull()), [group], value, [0.5], ["__grp_median"], tiebreak)
+    medians = exact_quantiles(df.where(F.col(group).isNotNull()), [group], value, [0.5], ["__grp_median"])
     # one row per group value: the planner broadcasts it by size
     step1 = df.join(medians, group, "left").withColumn(out, F.coalesce(F.col(value), F.col("__grp_median"))).drop("__grp_median")
-    overall = exact_quantiles(step1, [], out, [0.5], ["__all_median"], tiebreak)
+    overall = exact_quantiles(step1, [], out, [0.5], ["__all_median"])
     return step1.join(F.broadcast(overall), how="left", on=F.lit(True)).withColumn(
         out, F.coalesce(F.col(out), F.col("__all_median"))
     ).drop("__all_median")
 
 
-def winsorise(df: DataFrame, value: str, out: str, by: tuple = (), q_lo: float = 0.01, q_hi: float = 0.99, tiebreak: tuple = ()) -> DataFrame:
+def winsorise(df: DataFrame, value: str, out: str, by: tuple = (), q_lo: float = 0.01, q_hi: float = 0.99) -> DataFrame:
     """Clip ``value`` to its interpolated ``q_lo``/``q_hi`` quantiles (per ``by``); adds
     ``clip_lo``, ``clip_hi`` and a ``clipped`` flag."""
-    bounds = exact_quantiles(df, list(by), value, [q_lo, q_hi], ["clip_lo", "clip_hi"], tiebreak)
+    bounds = exact_quantiles(df, list(by), value, [q_lo, q_hi], ["clip_lo", "clip_hi"])
     # one row per group of ``by``
     joined = df.join(F.broadcast(bounds), list(by), "left") if by else df.join(F.broadcast(bounds), how="left", on=F.lit(True))
     clipped = clip(F.col(value), F.col("clip_lo"), F.col("clip_hi"))
@@ -93,8 +93,8 @@ def clean_borrowers(borrowers: DataFrame) -> DataFrame:
     ).withColumn("introducer_missing_raw", F.col("introducer_clean").isNull().cast("int"))
     # each exact quantile fixes its bucket edges with an eager job over its input; writing the
     # imputed table once stops the later quantiles re-running the earlier ones
-    imputed = materialise(impute_group_median(b, "income", "introducer_clean", "income_imputed", tiebreak=("customer_id",)), purpose="borrowers-imputed")
-    return winsorise(imputed, "income_imputed", "income_clean", (), *INCOME_CLIP, tiebreak=("customer_id",))
+    imputed = materialise(impute_group_median(b, "income", "introducer_clean", "income_imputed"), purpose="borrowers-imputed")
+    return winsorise(imputed, "income_imputed", "income_clean", (), *INCOME_CLIP)
 
 
 def fill_income(panel: DataFrame, borrowers_clean: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def clean_panel(panel: DataFrame, borrowers_clean: DataFrame) -> DataFrame:
     # written once: the clip bounds need an eager pass over the filled panel, and the final
     # result another; without this both would redo the join and the per-loan windows
     staged = materialise(staged, purpose="panel-filled")
-    wins = winsorise(staged, "balance_filled", "__balance", ("scenario_name",), *BALANCE_CLIP, tiebreak=("loan_id", "month_asof"))
+    wins = winsorise(staged, "balance_filled", "__balance", ("scenario_name",), *BALANCE_CLIP)
     return wins.withColumns(
         {
             "introducer": standardise_introducer("introducer_raw"),

@@ -70,7 +70,7 @@ def utilisation_and_spread(panel: DataFrame) -> DataFrame:
     of the unclipped ratio; rate_diff_bps = (apr - market_rate) * 10000."""
     ratio = safe_div(F.col("balance"), F.col("income") / F.lit(12.0))
     with_ratio = panel.withColumn("__ratio", ratio)
-    medians = exact_quantiles(with_ratio, ["scenario_name"], "__ratio", [0.5], ["__ratio_median"], ("loan_id", "month_asof"))
+    medians = exact_quantiles(with_ratio, ["scenario_name"], "__ratio", [0.5], ["__ratio_median"])
     # one row per scenario
     return (
         with_ratio.join(F.broadcast(medians), "scenario_name", "left")
