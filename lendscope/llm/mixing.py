@@ -22,6 +22,7 @@ WEIGHT_CYCLE = (5, 2, 1)
 SEED = 11
 GOLDEN = 0.6180339887498949
 SLOTS_AT_ONCE = 1 << 20
+SALTS = 64
 
 
 def word_count(text: str = "text") -> Column:
@@ -111,7 +112,9 @@ def mixing_plan(
     slots = _slots(spark, sources, -(-int(total) // block_words))
     sliced = slots.groupBy("source_no").agg(F.max("turns").alias("turns")).join(sources.select("source_no", "words"), "source_no")
     blocks = sliced.select("source_no", "words", F.ceil(F.col("words") / F.col("turns")).alias("block"))
-    streams = shuffled.where("size > 0").join(blocks.where("words > 0"), "source_no")
+    # a large source meets its one row in many tasks
+    blocks = blocks.where("words > 0").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    streams = shuffled.where("size > 0").withColumn("salt", (F.col("place") % SALTS).cast("int")).join(blocks, ["source_no", "salt"])
     repeats = streams.select(
         "source_no", "place", "words", "block", F.col("size"), (F.col("upto") - F.col("size")).alias("start"), "source_size",
         F.explode(F.sequence(F.lit(0), F.expr("cast((words - 1) div source_size as int)"))).alias("repeat"),
