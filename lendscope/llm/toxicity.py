@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
+from lendscope.session import materialise
+
 MAX_TRAINING_ROWS = 12_000  # labelled documents to fit on, whatever the input's size
 FACTORS = 4
 EPOCHS = 12
@@ -51,14 +53,11 @@ class FactorizationMachine:
         self.known: dict[str, tuple[int, ...]] = {}
 
     @classmethod
-    def fit(cls, texts: list[np.ndarray], labels: np.ndarray, seed: int = 3) -> FactorizationMachine:
-        """Fit by AdaGrad on the logistic loss; ``texts`` are hashed terms, ``labels`` 0 or 1."""
-        terms, place, counts = np.unique(np.concatenate([*texts, np.zeros(0, np.uint32)]), return_inverse=True, return_counts=True)
+    def fit(cls, terms: np.ndarray, texts: list[np.ndarray], labels: np.ndarray, seed: int = 3) -> FactorizationMachine:
+        """Fit by AdaGrad on the logistic loss; ``texts`` are hashed terms, all of them in ``terms``, ``labels`` 0 or 1."""
+        model = cls(np.sort(terms), seed)
+        rows = [np.searchsorted(model.terms, t) for t in texts]
         share = labels.mean() if len(labels) else 0.0
-        toxic = np.bincount(place, np.repeat(labels, [len(t) for t in texts]), len(terms))
-        deviation = np.abs(toxic - share * counts) / np.sqrt(counts * share * (1 - share) + 1e-9)
-        model = cls(terms[(counts >= LEAST_TEXTS) & (deviation >= LEAST_DEVIATION)], seed)
-        rows = [np.flatnonzero(np.isin(model.terms, t, assume_unique=True)) for t in texts]
         model.bias = float(np.log((share + 0.01) / (1.01 - share)))
         if not len(model.terms) or share in (0.0, 1.0):
             return model
@@ -119,10 +118,23 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINI
     """
     one_each = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = one_each.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    hashed = pandas_udf(lambda texts: texts.map(lambda t: text_terms(t).tobytes()), "binary")
-    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "toxic", hashed("text").alias("terms"))
-    fitted = rows.dropDuplicates(["doc_id"]).orderBy("doc_id").collect()  # max_rows small rows at most
-    return FactorizationMachine.fit([np.frombuffer(r["terms"], np.uint32) for r in fitted], np.array([float(r["toxic"]) for r in fitted]))
+    hashed = pandas_udf(lambda texts: texts.map(lambda t: text_terms(t).astype(np.int64)), "array<long>")
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "toxic", hashed("text").alias("terms"))
+    texts = materialise(texts, purpose="training-terms")
+    labelled = [(r["doc_id"], float(r["toxic"])) for r in texts.select("doc_id", "toxic").distinct().orderBy("doc_id").collect()]
+    share = sum(toxic for _, toxic in labelled) / max(1, len(labelled))
+    found = texts.select("doc_id", "toxic", F.explode("terms").alias("term")).distinct()
+    n, spread = F.count(F.lit(1)), (share * (1 - share)) ** 0.5
+    telling = found.groupBy("term").agg(n.alias("n"), F.sum("toxic").alias("toxic")).where(
+        (F.col("n") >= LEAST_TEXTS) & (F.abs(F.col("toxic") - share * F.col("n")) >= LEAST_DEVIATION * spread * F.sqrt("n")) & F.lit(spread > 0)
+    )
+    # a few terms of at most max_rows texts
+    pairs = found.join(telling.select("term"), "term").select("doc_id", "term").toArrow()
+    ids, terms = pairs["doc_id"].to_numpy(), pairs["term"].to_numpy().astype(np.uint32)
+    order = np.lexsort((terms, ids))
+    ids, terms = ids[order], terms[order]
+    own = [terms[np.searchsorted(ids, i) : np.searchsorted(ids, i, "right")] for i, _ in labelled]
+    return FactorizationMachine.fit(np.unique(terms), own, np.array([toxic for _, toxic in labelled]))
 
 
 def scorer(spark: SparkSession, model: FactorizationMachine):
