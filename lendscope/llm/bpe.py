@@ -12,14 +12,17 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
+
+from lendscope.llm.batches import small_batches
 
 # The split pattern that belongs to the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -28,8 +31,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 NO_PAIR = np.int32(2**31 - 1)
 LONG_PIECE = 2048  # bytes; longer pieces are merged one at a time with block minima
 MATRIX_CELLS = 500_000
-GROUP_CHARS = 4_000_000  # texts whose new pieces are merged together
-REMEMBERED_PIECES = 400_000  # per Python worker; forgetting costs time, never results
+GROUP_CHARS = 1_500_000  # texts whose new pieces are merged together
+REMEMBERED_PIECES = 150_000  # per Python worker; forgetting costs time, never results
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -168,7 +171,7 @@ class Vocabulary:
                     out[i] = ids
         return out
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Ids of each text, as little-endian unsigned 32-bit integers."""
         out: list[bytes] = []
         group: list[list[str]] = []
@@ -207,17 +210,19 @@ class Tokenizer:
     workers: it is a vocabulary of a fixed size (under a megabyte), whatever the data."""
 
     def __init__(self, spark: SparkSession, ranks_path: str):
+        small_batches(spark)
         with open(ranks_path, "rb") as f:
             lines = spark.sparkContext.broadcast(f.read())
 
-        @pandas_udf("binary")
-        def encode(texts: pd.Series) -> pd.Series:
-            return pd.Series(_vocabulary(lines.value).encode(texts.fillna("").tolist()), dtype=object)
+        # texts leave the Arrow batch one by one, so a worker holds few of them as Python strings
+        @arrow_udf("binary")
+        def encode(texts: pa.Array) -> pa.Array:
+            return pa.array(_vocabulary(lines.value).encode(t.as_py() or "" for t in texts), pa.binary())
 
-        @pandas_udf("binary")
-        def decode(ids: pd.Series) -> pd.Series:
+        @arrow_udf("binary")
+        def decode(ids: pa.Array) -> pa.Array:
             vocabulary = _vocabulary(lines.value)
-            return pd.Series([None if x is None else vocabulary.decode(x) for x in ids], dtype=object)
+            return pa.array((vocabulary.decode(x.as_py()) if x.is_valid else None for x in ids), pa.binary())
 
         self._encode, self._decode = encode, decode
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from lendscope.llm.batches import small_batches
 from lendscope.session import materialise
 
 HEAD_SHARE = 2.0**-20  # words above this share of all tokens are looked up in memory
@@ -192,6 +193,7 @@ def text_scores(df: DataFrame) -> DataFrame:
     without any training text every word is unknown.
     """
     spark = df.sparkSession
+    small_batches(spark)
     docs = df.select("doc_id", "text", held_out().alias("held_out"))
     words = docs.where(~F.col("held_out")).select(F.explode(lower_words(F.col("text"))).alias("word")).where("word != ''")
     counts = materialise(words.groupBy("word").agg(F.count(F.lit(1)).alias("c")), purpose="word-counts")

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from lendscope.llm.batches import small_batches
+
 # License names that are looked up as plain phrases, with their labels.
 PHRASES = {
     "gnu general public license": "gpl",
@@ -174,5 +176,6 @@ def license_summary(texts: pd.Series) -> pd.DataFrame:
 
 def documents_scanned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which licenses every document names or carries, and where."""
+    small_batches(spark)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return docs.select("doc_id", license_summary("text").alias("found")).select("doc_id", "found.*")

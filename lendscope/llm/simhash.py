@@ -15,12 +15,14 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 
+from lendscope.llm.batches import small_batches
 from lendscope.llm.components import connected_components
 from lendscope.session import materialise
 
@@ -31,7 +33,7 @@ HASHES_AT_ONCE = 200_000
 FILE_ROWS = 30_000  # fingerprints aimed at for one index
 HOT_ROWS = 60_000  # a block pair with more distinct fingerprints is cut again
 FAN_OUT = 8
-QUERIES_AT_ONCE = 4_096
+QUERIES_AT_ONCE = 1_024
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -53,9 +55,9 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
-@pandas_udf(LongType())
-def _fingerprints(texts: pd.Series) -> pd.Series:
-    return pd.Series(np.fromiter(map(fingerprint, texts), np.uint64, len(texts)).view(np.int64))
+@arrow_udf(LongType())
+def _fingerprints(texts: pa.Array) -> pa.Array:
+    return pa.array(np.fromiter((fingerprint(t.as_py()) for t in texts), np.uint64, len(texts)).view(np.int64))
 
 
 def _gray_rank(x: np.ndarray) -> np.ndarray:
@@ -177,6 +179,7 @@ def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
 
 def _grouped(df: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, DataFrame]:
     """Rows ``(doc_id, bits)`` and classes ``(bits, component_id, kept_bits)`` of their fingerprints."""
+    small_batches(df.sparkSession)
     rows = materialise(df.select(F.col(doc_id).alias("doc_id"), _fingerprints(F.col(text)).alias("bits")), purpose="simhash")
     distinct = materialise(rows.groupBy("bits").agg(F.min("doc_id").alias("first_id")), purpose="simhash-distinct")
     groups = connected_components(fingerprint_links(distinct.select("bits")))

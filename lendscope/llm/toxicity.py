@@ -12,13 +12,14 @@ from __future__ import annotations
 import re
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import DoubleType
 
+from lendscope.llm.batches import small_batches
 from lendscope.session import materialise
 
 MAX_TRAINING_ROWS = 12_000  # labelled documents to fit on, whatever the input's size
@@ -27,7 +28,7 @@ EPOCHS = 12
 LEAST_TEXTS = 4  # a term found in fewer training texts is not learned
 LEAST_DEVIATION = 4.0  # nor one whose share of toxic texts is within so many standard deviations of the mean
 BEGINNINGS = (3, 4, 5, 6)
-REMEMBERED_WORDS = 300_000  # per Python worker; forgetting costs time, never results
+REMEMBERED_WORDS = 100_000  # per Python worker; forgetting costs time, never results
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -116,9 +117,14 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINI
     A document with several labels counts once, as toxic if any says so;
     labels without a value or a document are left out.
     """
+    small_batches(docs.sparkSession)
     one_each = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = one_each.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    hashed = pandas_udf(lambda texts: texts.map(lambda t: text_terms(t).astype(np.int64)), "array<long>")
+
+    @arrow_udf("array<long>")
+    def hashed(texts: pa.Array) -> pa.Array:
+        return pa.array([text_terms(t.as_py()).astype(np.int64) for t in texts], pa.list_(pa.int64()))
+
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "toxic", hashed("text").alias("terms"))
     texts = materialise(texts, purpose="training-terms")
     labelled = [(r["doc_id"], float(r["toxic"])) for r in texts.select("doc_id", "toxic").distinct().orderBy("doc_id").collect()]
@@ -141,11 +147,11 @@ def scorer(spark: SparkSession, model: FactorizationMachine):
     """A column function with the model's score of a text; its size is bounded by the training sample."""
     sent = spark.sparkContext.broadcast(model)
 
-    def score(texts: pd.Series) -> pd.Series:
-        own = sent.value
-        return pd.Series([own.score(t) for t in texts], dtype=float)
+    @arrow_udf(DoubleType())
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([sent.value.score(t.as_py()) for t in texts], pa.float64())
 
-    return pandas_udf(score, DoubleType())
+    return score
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
