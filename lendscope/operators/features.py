@@ -156,7 +156,7 @@ def training_readiness(panel: DataFrame, split_month: int = DECISION_MONTH, colu
         F.struct(F.lit("valid_rows").alias("item"), F.lit(None).cast("double").alias("null_fraction"), F.col("__valid").cast("long").alias("n_rows")),
     ]
     out = agg.select(F.inline(F.array(*items)))
-    return out.where(F.col("null_fraction").isNull() | (F.col("null_fraction") > 0)).orderBy(
+    return out.where(F.col("item").isin("train_rows", "valid_rows") | (F.col("null_fraction") > 0)).orderBy(
         F.col("null_fraction").desc_nulls_last(), "item"
     )
 
@@ -228,7 +228,8 @@ def stratified_split(decision: DataFrame, test_fraction: float = 0.35, seed: int
     """
     drawn = decision.withColumn("__u", uniform(seed, "split", F.col("loan_id")))
     ranked = rank_within(drawn, ["scenario_name", stratum], [asc("__u"), asc("loan_id")], "__r", size_col="__n")
-    n_test = F.floor(F.lit(float(test_fraction)) * F.col("__n") + F.lit(0.5))
+    # whole thousandths: 0.35 * 90 is a little under 31.5 in floating point
+    n_test = F.expr(f"({round(test_fraction * 1000)} * __n + 500) div 1000")
     return ranked.withColumn("split", F.when(F.col("__r") <= n_test, "test").otherwise("train")).drop("__u", "__r", "__n")
 
 

@@ -1,0 +1,20 @@
+from lendscope.operators import features, policy
+
+
+def test_split_sends_half_loans_up(spark):
+    rows = [(s, i, i % 2) for s in ("base", "rate_shock") for i in range(180)]
+    out = features.stratified_split(spark.createDataFrame(rows, "scenario_name string, loan_id long, treated int"))
+    counts = {(r[0], r[1]): r[2] for r in out.where("split = 'test'").groupBy("scenario_name", "treated").count().collect()}
+    assert counts == {("base", 0): 32, ("base", 1): 32, ("rate_shock", 0): 32, ("rate_shock", 1): 32}
+
+
+def test_scenario_without_eligible_loans_has_zero_rows(spark):
+    rows = [("base", 1, 100.0, 0.1, 0.05, 0.2, 50, "persuadable"), ("empty", 2, 100.0, 0.1, 0.05, -0.2, 50, "persuadable")]
+    df = spark.createDataFrame(
+        rows, "scenario_name string, loan_id long, balance double, apr double, market_rate double, ite_retention_12m double, treatment_bps int, segment string"
+    )
+    for frontier in (policy.frontier_by_count, policy.frontier_by_cost):
+        got = frontier(df).collect()
+        none = [r for r in got if r["scenario_name"] == "empty"]
+        assert len(none) == len(got) // 2 > 0
+        assert all((r["retained_aum"], r["incremental_nii"], r["offers_made"]) == (0.0, 0.0, 0) for r in none)
