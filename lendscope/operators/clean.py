@@ -97,28 +97,35 @@ def clean_borrowers(borrowers: DataFrame) -> DataFrame:
     return winsorise(imputed, "income_imputed", "income_clean", (), *INCOME_CLIP)
 
 
-def fill_income(panel: DataFrame, borrowers_clean: DataFrame) -> DataFrame:
-    """Panel income where present (left as it is), else the borrower's cleaned income.
+def with_borrower(panel: DataFrame, borrower_values: DataFrame) -> DataFrame:
+    """Attach columns of ``borrower_values`` (keyed by ``customer_id``) to each panel row.
 
     The panel is never shuffled by customer, whose rows can be heavily skewed
     (one fleet customer may own a large share of all loans): borrower values
-    are attached to the distinct (scenario, loan, customer) pairs, a table the
-    size of the loan book, and those are joined back on the loan key, by
-    which the panel is already partitioned. Matching the customer as well
-    keeps exactly one borrower row per panel row even if a loan were listed
-    under two customers.
+    are attached to the distinct (loan, customer) pairs, a table the size of the
+    loan book, and those are joined back on the loan, by which the panel is
+    already partitioned. A loan listed under two customers carries both, each
+    for its own rows.
     """
+    added = [c for c in borrower_values.columns if c != "customer_id"]
+    pairs = panel.where(F.col("customer_id").isNotNull()).select("loan_id", "customer_id").distinct()
+    per_loan = pairs.join(borrower_values, "customer_id", "left")
+    by_customer = F.map_from_entries(F.collect_list(F.struct("customer_id", F.struct(*added))))
+    of_loan = per_loan.groupBy("loan_id").agg(by_customer.alias("__borrowers"))
+    matched = panel.join(of_loan, "loan_id", "left").withColumn("__borrower", F.try_element_at("__borrowers", "customer_id"))
+    return matched.select("*", "__borrower.*").drop("__borrowers", "__borrower")
+
+
+def fill_income(panel: DataFrame, borrowers_clean: DataFrame) -> DataFrame:
+    """Panel income where present (left as it is), else the borrower's cleaned income."""
     dim = borrowers_clean.select(
-        F.col("customer_id").alias("__cust"),
+        "customer_id",
         F.col("income_clean").alias("__b_income"),
         F.col("base_credit_score").alias("__b_score"),
         F.col("income_missing_raw").alias("__b_income_missing"),
         F.col("introducer_missing_raw").alias("__b_intro_missing"),
-        F.lit(1).alias("__b_hit"),
     )
-    per_loan = panel.select(*LOAN_KEY, F.col("customer_id").alias("__cust")).distinct().join(dim, "__cust", "left")
-    joined = panel.join(per_loan, list(LOAN_KEY), "left").where(F.col("__cust").eqNullSafe(F.col("customer_id"))).drop("__cust")
-    return joined.withColumns(
+    return with_borrower(panel, dim).withColumns(
         {
             "income_filled": F.coalesce(F.col("income"), F.col("__b_income")),
             "income_from_borrower": F.when(F.col("income").isNull() & F.col("__b_income").isNotNull(), 1).otherwise(0),
@@ -172,7 +179,7 @@ def clean_panel(panel: DataFrame, borrowers_clean: DataFrame) -> DataFrame:
             "credit_score": F.col("__score"),
             "balance": F.col("__balance"),
         }
-    ).drop("__b_income", "__b_score", "__b_income_missing", "__b_intro_missing", "__b_hit", "income_filled", "__score", "__balance", "clip_lo", "clip_hi", "clipped")
+    ).drop("__b_income", "__b_score", "__b_income_missing", "__b_intro_missing", "income_filled", "__score", "__balance", "clip_lo", "clip_hi", "clipped")
 
 
 def issues_log(borrowers_clean: DataFrame, panel: DataFrame) -> DataFrame:

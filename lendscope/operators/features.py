@@ -2,15 +2,15 @@
 
 All per-loan windows share one specification (scenario_name, loan_id ordered
 by month_asof), so after the panel is clustered by loan they run in a single
-sort with no further shuffle. Snapshots and forward labels are conditional
-aggregates per loan rather than self-joins.
+sort with no further shuffle. Snapshots and forward labels are windows over
+the loan rather than self-joins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.exprs import clip, safe_div, uniform
@@ -170,46 +170,47 @@ def assert_ready(readiness: DataFrame) -> None:
         raise ValueError("hazard validation split is empty; move the split month earlier or supply more months")
 
 
-def asof_snapshot(panel: DataFrame, month: int = DECISION_MONTH, min_balance: float = DECISION_MIN_BALANCE) -> DataFrame:
-    """One row per loan at ``month`` with balance above the floor (the oldest row if several)."""
-    at = panel.where((F.col("month_asof") == month) & (F.col("balance") > min_balance))
-    rest = [c for c in at.columns if c not in LOAN_KEY]
-    return at.groupBy(*LOAN_KEY).agg(F.max_by(F.struct(*rest), F.col("loan_age_month")).alias("__r")).select(*LOAN_KEY, "__r.*")
+def asof_snapshot(
+    panel: DataFrame, month: int = DECISION_MONTH, min_balance: float = DECISION_MIN_BALANCE, balance: str = "balance"
+) -> DataFrame:
+    """One row per loan at ``month`` with ``balance`` above the floor (the oldest row if several).
 
+    Filters and a window over the loan, not an aggregate over whole rows, so
+    that a job reads only the columns it uses.
+    """
+    oldest = Window.partitionBy(*LOAN_KEY).orderBy(F.col("loan_age_month").desc())
+    at = panel.where((F.col("month_asof") == month) & (F.col(balance) > min_balance))
+    return at.withColumn("__row", F.row_number().over(oldest)).where(F.col("__row") == 1).drop("__row")
 
-def _snapshot_with_forward(panel: DataFrame, month: int, min_balance: float, extra_aggs: dict) -> DataFrame:
-    """Decision row at ``month`` plus conditional aggregates over the loan's later rows, in one aggregate."""
-    rest = [c for c in panel.columns if c not in LOAN_KEY]
-    at = (F.col("month_asof") == month) & (F.col("balance") > min_balance)
-    g = panel.where(F.col("month_asof") >= month).groupBy(*LOAN_KEY).agg(
-        F.max_by(F.when(at, F.struct(*rest)), F.when(at, F.col("loan_age_month"))).alias("__r"),
-        *[v.alias(k) for k, v in extra_aggs.items()],
-    )
-    return g.where(F.col("__r").isNotNull()).select(*LOAN_KEY, "__r.*", *extra_aggs.keys())
+
+def _snapshot_with_forward(panel: DataFrame, month: int, min_balance: float, balance: str, forward: dict) -> DataFrame:
+    """Decision rows at ``month`` with aggregates over all rows of the loan from then on."""
+    loan = Window.partitionBy(*LOAN_KEY)
+    from_then = panel.where(F.col("month_asof") >= month).withColumns({k: v.over(loan) for k, v in forward.items()})
+    return asof_snapshot(from_then, month, min_balance, balance)
 
 
 def decision_dataset(
-    panel: DataFrame, month: int = DECISION_MONTH, horizon_months: int = HORIZON_MONTHS, min_balance: float = DECISION_MIN_BALANCE
+    panel: DataFrame, month: int = DECISION_MONTH, horizon_months: int = HORIZON_MONTHS, min_balance: float = DECISION_MIN_BALANCE,
+    balance: str = "balance",
 ) -> DataFrame:
     """Decision rows labelled with graduation in (month, month + h]; retained is the complement.
 
     Loans with no later rows (censored or closed) count as retained.
     """
     later = (F.col("month_asof") > month) & (F.col("month_asof") <= month + horizon_months)
-    snap = _snapshot_with_forward(
-        panel, month, min_balance, {"graduated_within_h": F.coalesce(F.max(F.when(later, F.col("graduated_this_month"))), F.lit(0))}
-    )
-    return snap.withColumn("graduated_within_h", F.col("graduated_within_h").cast("int")).withColumn(
-        "retained_within_h", (F.lit(1) - F.col("graduated_within_h")).cast("int")
-    )
+    snap = _snapshot_with_forward(panel, month, min_balance, balance, {"__g": F.max(F.when(later, F.col("graduated_this_month")))})
+    graduated = F.coalesce(F.col("__g"), F.lit(0)).cast("int")
+    return snap.withColumns({"graduated_within_h": graduated, "retained_within_h": (F.lit(1) - graduated).cast("int")}).drop("__g")
 
 
 def horizon_outcomes(
-    panel: DataFrame, month: int = DECISION_MONTH, horizons: Sequence[int] = (3, 6, 12), min_balance: float = DECISION_MIN_BALANCE
+    panel: DataFrame, month: int = DECISION_MONTH, horizons: Sequence[int] = (3, 6, 12), min_balance: float = DECISION_MIN_BALANCE,
+    balance: str = "balance",
 ) -> DataFrame:
     """First graduation after the snapshot month, and whether it came within each horizon."""
     grad = F.min(F.when((F.col("month_asof") > month) & (F.col("graduated_this_month") == 1), F.col("month_asof")))
-    snap = _snapshot_with_forward(panel, month, min_balance, {"__grad": grad})
+    snap = _snapshot_with_forward(panel, month, min_balance, balance, {"__grad": grad})
     tte = (F.col("__grad") - F.lit(month)).cast("double")
     return snap.withColumns(
         {

@@ -9,21 +9,18 @@ PANEL_KEY = ("loan_id", "month_asof")
 LOAN_KEY = ("scenario_name", "loan_id")
 
 
-def current_panel(loan_months: DataFrame, cluster_by_loan: bool = True) -> DataFrame:
+def current_panel(loan_months: DataFrame) -> DataFrame:
     """One row per (loan_id, month_asof): the version with the greatest ``loaded_at``.
 
     Re-sent copies share ``loaded_at`` and are identical, so any of them may be
-    kept. With ``cluster_by_loan`` the rows are hash-partitioned by
-    (scenario_name, loan_id) *before* de-duplicating; the later per-loan
-    windows then need no second shuffle, and the de-duplicating sort
-    (loan, month, newest first) already orders rows for them. Written as a
-    window filter rather than an aggregate over whole rows so that columns a
-    job does not use are pruned from the scan. A scenario is fixed per loan,
-    so partitioning by it changes nothing.
+    kept. The rows are hash-partitioned by loan *before* de-duplicating; the
+    later per-loan windows and joins on the loan then need no second shuffle.
+    Written as a window filter rather than an aggregate over whole rows so that
+    columns a job does not use are pruned from the scan.
     """
-    src = loan_months.repartition(*LOAN_KEY) if cluster_by_loan else loan_months
-    newest = Window.partitionBy(*LOAN_KEY, "month_asof").orderBy(F.col("loaded_at").desc())
-    return src.withColumn("__version", F.row_number().over(newest)).where(F.col("__version") == 1).drop("__version")
+    newest = Window.partitionBy(*PANEL_KEY).orderBy(F.col("loaded_at").desc())
+    versions = loan_months.repartition("loan_id").withColumn("__version", F.row_number().over(newest))
+    return versions.where(F.col("__version") == 1).drop("__version")
 
 
 def loan_window() -> Window:

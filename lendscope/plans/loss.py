@@ -77,6 +77,14 @@ def monthly_losses_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return loss.allocate_losses(_segments(spark, data_dir), _scenario_curve(spark, data_dir))
 
 
+def monthly_losses_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each origination vintage's loss and default count per month since origination, under every scenario."""
+    exposures, pd_rates, lgd_rates, scenarios = _read(spark, data_dir, "exposures", "pd_rates", "lgd_rates", "stress_scenarios")
+    attached = loss.attach_rates(exposures, pd_rates, lgd_rates)
+    segments = loss.stressed_segments(attached, scenarios, HORIZON_YEARS, also_by=["vintage_month"])
+    return loss.allocate_losses(segments, _scenario_curve(spark, data_dir), by="vintage_month")
+
+
 def portfolio_loss_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return loss.loss_total(_segments(spark, data_dir))
 
@@ -203,7 +211,7 @@ sc AS (
          min(loss_given_default_multiplier) AS lgdm, min(timing_acceleration) AS acc
   FROM stress_scenarios GROUP BY scenario_name),
 v AS (
-  SELECT e.exposure_id, e.product, e.balance, e.average_loan_size, pd.pd, lgd.lgd
+  SELECT e.exposure_id, e.product, e.vintage_month, e.balance, e.average_loan_size, pd.pd, lgd.lgd
   FROM exposures e
   JOIN pd ON e.product = pd.product AND e.risk_tier = pd.risk_tier
   JOIN lgd ON e.product = lgd.product
@@ -216,7 +224,7 @@ x AS (
 y AS (
   SELECT *, least(greatest(pd_s * 1e0, 0), 1) AS pd_h FROM x),
 z AS (
-  SELECT scenario_name, exposure_id, product, balance, pd_s, lgd_s, pd_h,
+  SELECT scenario_name, exposure_id, product, vintage_month, balance, pd_s, lgd_s, pd_h,
          balance * pd_h AS dbal, balance * pd_h * lgd_s AS el,
          balance * pd_h / average_loan_size AS dcnt
   FROM y)
@@ -290,6 +298,14 @@ SELECT p.scenario_name, c.m AS months_since_origination, p.product,
 FROM per_product p JOIN scurve c ON p.scenario_name = c.scenario_name
 """
 
+MONTHLY_LOSSES_BY_VINTAGE_SQL = _VALID_STRESSED_SQL + _CURVE_SQL + _MOVE_SQL + """
+, per_vintage AS (
+  SELECT scenario_name, vintage_month, sum(el) AS el, sum(dcnt) AS dcnt FROM z GROUP BY scenario_name, vintage_month)
+SELECT v.scenario_name, v.vintage_month, c.m AS months_since_origination,
+       v.el * c.s AS expected_loss_month, v.dcnt * c.s AS expected_defaults_count_month
+FROM per_vintage v JOIN scurve c ON v.scenario_name = c.scenario_name
+"""
+
 PORTFOLIO_LOSS_CURVE_SQL = _VALID_STRESSED_SQL + _CURVE_SQL + _MOVE_SQL + """
 , tot AS (SELECT scenario_name, sum(el) AS el, sum(dcnt) AS dcnt FROM z GROUP BY scenario_name)
 SELECT t.scenario_name, c.m AS months_since_origination,

@@ -1,19 +1,19 @@
-"""Panel maintenance jobs: upsert backfill of arrivals and staged-table round trip.
+"""Panel maintenance jobs: upsert backfill of arrivals, its change log, and staged-table round trip.
 
 ``panel_upserted`` replays the loan-month arrivals in loading order, one
-calendar year of ``loaded_at`` per batch, through the same upsert the stream
-uses, and returns the current panel. ``stage_roundtrip`` writes the raw panel
-by stage and scenario, rewrites one scenario, and reads the stage back.
+calendar quarter of ``loaded_at`` per batch, through the same upsert the stream
+uses, and returns the current panel; ``panel_changes`` returns what each batch
+changed. ``stage_roundtrip`` writes the raw panel by stage and scenario,
+rewrites one scenario, and reads the stage back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lendscope.session import new_work_dir
-from lendscope.sources.current import DEFAULT_BUCKETS, buckets_for, bytes_under, merge_batch, read_current
+from lendscope.sources.current import change_log, merge_batch, read_current
 from lendscope.sources.stage import read_stage_table, write_stage_table
 from lendscope.sources.tables import SCHEMAS, read_table
 
@@ -24,33 +24,36 @@ UPSERT_COLUMNS = (
 ROUNDTRIP_COLUMNS = ("scenario_name", "loan_id", "month_asof", "balance", "introducer", "loaded_at")
 
 
-def upsert_arrivals(spark: SparkSession, arrivals: DataFrame, panel_path: str, n_buckets: int = DEFAULT_BUCKETS) -> list[int]:
-    """Merge ``arrivals`` into the current panel one loading year at a time, oldest first.
+def upsert_arrivals(spark: SparkSession, arrivals: DataFrame, panel_path: str) -> list[str]:
+    """Merge ``arrivals`` into the current panel one quarterly refresh at a time, oldest first.
 
-    The years are a handful of values; each batch is a pushed-down range
-    filter on ``loaded_at``. Returns the years merged.
+    The quarters are a handful of values; each batch is a pushed-down range
+    filter on ``loaded_at``. Returns the batches' names, such as 2024-Q3.
     """
-    years = sorted(r[0] for r in arrivals.select(F.year("loaded_at").alias("y")).distinct().collect())
-    for y in years:
-        lo = F.lit(f"{y}-01-01 00:00:00").cast("timestamp")
-        hi = F.lit(f"{y + 1}-01-01 00:00:00").cast("timestamp")
-        merge_batch(arrivals.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi)), panel_path, n_buckets=n_buckets)
-    return years
-
+    quarters = sorted(r[0] for r in arrivals.select(F.date_trunc("quarter", "loaded_at").cast("date")).distinct().collect())
+    names = []
+    for start in quarters:
+        lo = F.lit(start).cast("timestamp")
+        hi = F.add_months(F.lit(start), 3).cast("timestamp")
+        names.append(f"{start.year}-Q{(start.month + 2) // 3}")
+        merge_batch(arrivals.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi)), panel_path, names[-1])
+    return names
+
+
+def panel_upserted(spark: SparkSession, data_dir: str, panel_path: str | None = None) -> DataFrame:
+    """The current panel built by upserting every arrival batch of ``loan_months``."""
+    panel_path = panel_path or new_work_dir(spark, "current-panel")
+    upsert_arrivals(spark, read_table(spark, data_dir, "loan_months"), panel_path)
+    return read_current(spark, panel_path, SCHEMAS["loan_months"]).select(*UPSERT_COLUMNS)
 
-def panel_upserted(spark: SparkSession, data_dir: str, panel_path: str | None = None, n_buckets: int | None = None) -> DataFrame:
-    """The current panel built by upserting every arrival batch of ``loan_months``.
 
-    Without ``n_buckets`` the table's cells are sized from the stored size of
-    the arrivals (see ``sources.current.buckets_for``).
-    """
+def panel_changes(spark: SparkSession, data_dir: str, panel_path: str | None = None) -> DataFrame:
+    """Merge every arrival batch, then write what each one changed beside the panel and return it."""
     panel_path = panel_path or new_work_dir(spark, "current-panel")
-    arrivals = read_table(spark, data_dir, "loan_months")
-    if n_buckets is None:
-        months = arrivals.agg(F.count_distinct("month_asof")).collect()[0][0] or 1
-        n_buckets = buckets_for(bytes_under(spark, f"{data_dir.rstrip('/')}/loan_months.parquet"), months)
-    upsert_arrivals(spark, arrivals, panel_path, n_buckets)
-    return read_current(spark, panel_path, SCHEMAS["loan_months"]).select(*UPSERT_COLUMNS)
+    upsert_arrivals(spark, read_table(spark, data_dir, "loan_months"), panel_path)
+    log = f"{panel_path.rstrip('/')}/change_log"
+    change_log(spark, panel_path, SCHEMAS["loan_months"]).write.mode("overwrite").parquet(log)
+    return spark.read.parquet(log)
 
 
 def stage_roundtrip(spark: SparkSession, data_dir: str, root: str | None = None, rewrite: str = "base") -> DataFrame:
@@ -73,3 +76,14 @@ QUALIFY row_number() OVER (PARTITION BY loan_id, month_asof ORDER BY loaded_at D
 """
 
 STAGE_ROUNDTRIP_SQL = f"SELECT {', '.join(ROUNDTRIP_COLUMNS)} FROM loan_months"
+
+PANEL_CHANGES_SQL = """
+WITH v AS (
+  SELECT loan_id, month_asof, loaded_at, count(*) AS n,
+         row_number() OVER (PARTITION BY loan_id, month_asof ORDER BY loaded_at) AS version
+  FROM loan_months GROUP BY loan_id, month_asof, loaded_at)
+SELECT year(loaded_at) || '-Q' || quarter(loaded_at) AS batch, CAST(sum(n) AS BIGINT) AS n_rows,
+       count(*) FILTER (WHERE version = 1) AS n_inserted, count(*) FILTER (WHERE version > 1) AS n_restated,
+       CAST(sum(n - 1) AS BIGINT) AS n_resent
+FROM v GROUP BY batch
+"""

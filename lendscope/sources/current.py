@@ -1,149 +1,136 @@
-"""A current-state table kept by upsert: one row per key, the latest version wins.
-
-Layout: Parquet partitioned by (``month_asof``, ``bucket``), where ``bucket`` is
-a hash of the loan id. Arrivals are mostly for the newest month, with a thin
-tail of late rows and restatements for older months, so a batch touches the
-newest month's buckets plus a few (month, bucket) cells of older months. A
-merge reads only the touched cells, combines them with the batch, keeps the
-version with the greatest ``loaded_at`` per key, and rewrites only those cells
-(dynamic partition overwrite). Untouched cells are never read or rewritten.
-
-The merge is idempotent — re-merging a batch rewrites the same rows — and
-order-free — versions are chosen by ``loaded_at``, not by arrival — so a
-streaming micro-batch that is replayed after a failure changes nothing, and
-the result does not depend on how the arrivals were cut into batches.
+"""The current panel, kept by upsert: one row per loan-month, the latest version wins.
+
+Batches are appended, never merged in place. A table is a folder holding
+
+- ``batches/batch=<name>/attempt=<id>``: the rows of each batch as they arrived;
+- ``compacted/<number>-<id>``: now and then, the newest versions of all batches so
+  far (``rows``), and the names of those batches (``covers``), written last.
+
+A reader takes the newest finished compaction and the batches it doesn't cover,
+and keeps the version with the greatest ``loaded_at`` per loan-month. A few late
+rows of old months so cost what they weigh. Nothing stored is ever replaced or
+removed: a write that stops half-way leaves a folder without its success marker,
+which readers pass over and the repeated batch writes anew beside it. Batches
+already stored are not stored again, so repeating one changes nothing. Removing
+compactions and batches that are no longer wanted is left to the folder's owner.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql import Window
 
-DEFAULT_BUCKETS = 8
-MAX_BUCKETS = 1024
-CELL_BYTES = 128 * 1024 * 1024
-BUCKET = "bucket"
+from lendscope.operators.panel import PANEL_KEY, current_panel
 
+COMPACT_AFTER = 16  # batches read beside the last compaction before the next one is due
+_MARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-def bucket_of(key: str, n_buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
 
+def _folder(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
-def bytes_under(spark: SparkSession, path: str) -> int:
-    """Stored size of a file or folder, from the file system's summary (no data read)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return int(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength())
 
+def _names(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _folder(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
 
-def buckets_for(total_bytes: int, months: int, cell_bytes: int = CELL_BYTES) -> int:
-    """Buckets per month so that a (month, bucket) cell holds about ``cell_bytes`` of Parquet.
 
-    Fixed when a table is created: a few cells for a small book, up to
-    ``MAX_BUCKETS`` per month for a very large one, so a merge rewrites cells
-    of a sensible size instead of many tiny files or a few huge ones.
-    """
-    per_month = total_bytes / max(1, months)
-    return int(max(1, min(MAX_BUCKETS, -(-per_month // cell_bytes))))
+def _finished(spark: SparkSession, path: str) -> bool:
+    fs, marker = _folder(spark, f"{path}/_SUCCESS")
+    return fs.exists(marker)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+def stored_batches(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folder of each batch that was stored completely, by batch name."""
+    found = {}
+    for batch in _names(spark, f"{path}/batches"):
+        attempts = (f"{path}/batches/{batch}/{a}" for a in _names(spark, f"{path}/batches/{batch}"))
+        done = next((a for a in attempts if _finished(spark, a)), None)
+        if done:
+            found[batch.removeprefix("batch=")] = done
+    return found
 
 
-LAYOUT_FILE = "_bucket_count"
+def _last_compaction(spark: SparkSession, path: str) -> tuple[str | None, set[str]]:
+    for name in reversed(_names(spark, f"{path}/compacted")):
+        folder = f"{path}/compacted/{name}"
+        if _finished(spark, f"{folder}/covers"):
+            return f"{folder}/rows", {r[0] for r in spark.read.schema("batch string").parquet(f"{folder}/covers").collect()}
+    return None, set()
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def _read_batches(spark: SparkSession, path: str, folders: list[str], schema: T.StructType) -> DataFrame:
+    """Rows of these batches with the name of each one's batch."""
+    named = T.StructType([*schema.fields, T.StructField("batch", T.StringType())])
+    if not folders:
+        return spark.createDataFrame([], named)
+    return spark.read.schema(named).option("basePath", f"{path}/batches").parquet(*folders).select(*named.fieldNames())
 
 
-def table_buckets(spark: SparkSession, path: str, requested: int) -> int:
-    """The bucket count the table at ``path`` was created with, else ``requested``.
+def read_current(spark: SparkSession, path: str, schema: T.StructType, months: list[int] | None = None) -> DataFrame:
+    """The newest version of every loan-month, or of those in ``months``."""
+    path = path.rstrip("/")
+    compacted, covered = _last_compaction(spark, path)
+    newer = [folder for name, folder in stored_batches(spark, path).items() if name not in covered]
+    rows = _read_batches(spark, path, newer, schema).drop("batch")
+    if compacted:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(compacted))
+    if months is not None:
+        rows = rows.where(F.col("month_asof").isin(months))
+    return current_panel(rows).select(*schema.fieldNames())
 
-    A table's layout is fixed when it is created: merging with another count
-    would put one loan's versions in two buckets, so the recorded count wins.
-    """
-    fs, marker = _fs_path(spark, f"{path.rstrip('/')}/{LAYOUT_FILE}")
-    if not fs.exists(marker):
-        return requested
-    stream = fs.open(marker)
-    try:
-        return int(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip())
-    finally:
-        stream.close()
-
-
-def _record_buckets(spark: SparkSession, path: str, n_buckets: int) -> None:
-    fs, marker = _fs_path(spark, f"{path.rstrip('/')}/{LAYOUT_FILE}")
-    if not fs.exists(marker):
-        out = fs.create(marker, True)
-        out.writeBytes(str(int(n_buckets)))
-        out.close()
-
-
-def latest_versions(df: DataFrame, key: Sequence[str], version: str, cluster: Sequence[str] = ()) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``version`` (equal versions are copies).
-
-    ``cluster`` columns (a prefix of the table's partition columns) are grouped
-    on as well, so the aggregate's output is already clustered by partition
-    cell and each cell is written by one task.
+
+def compact(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Write the newest versions of all batches stored so far, for later reads to start from."""
+    path = path.rstrip("/")
+    covers = [(name,) for name in stored_batches(spark, path)]
+    number = len(_names(spark, f"{path}/compacted"))
+    folder = f"{path}/compacted/{number:09d}-{uuid.uuid4().hex[:12]}"
+    # in month order, so that a reader of a few months passes over most row groups
+    read_current(spark, path, schema).sortWithinPartitions("month_asof").write.parquet(f"{folder}/rows")
+    spark.createDataFrame(covers, "batch string").coalesce(1).write.options(**_MARKED).parquet(f"{folder}/covers")
+
+
+def merge_batch(batch: DataFrame, path: str, name: str, compact_after: int = COMPACT_AFTER) -> list[int]:
+    """Upsert ``batch``, known as ``name``, into the table at ``path``; returns the months it touches.
+
+    Repeating a batch by its name stores nothing. The months reach the driver:
+    there are as many as the book has months, however large the batch.
     """
-    cols = df.columns
-    group = list(dict.fromkeys([*cluster, *key]))
-    rest = [c for c in cols if c not in group]
-    latest = df.groupBy(*group).agg(F.max_by(F.struct(*rest), F.col(version)).alias("__row"))
-    return latest.select(*group, "__row.*").select(*cols)
-
-
-def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The current table with the declared ``schema`` (the bucket column dropped)."""
-    full = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType(), True)])
-    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
-
-
-def merge_batch(
-    batch: DataFrame,
-    path: str,
-    key: Sequence[str] = ("loan_id", "month_asof"),
-    version: str = "loaded_at",
-    month: str = "month_asof",
-    bucket_key: str = "loan_id",
-    n_buckets: int = DEFAULT_BUCKETS,
-) -> list[int]:
-    """Upsert ``batch`` into the current table at ``path``; returns the months it touched.
-
-    The touched cells are collected to the driver to prune the read; their
-    number is bounded by months x buckets, not by the data.
+    spark, schema, path = batch.sparkSession, batch.schema, path.rstrip("/")
+    if name not in stored_batches(spark, path):
+        attempt = f"{path}/batches/batch={name}/attempt={uuid.uuid4().hex[:12]}"
+        batch.sortWithinPartitions("month_asof").write.options(**_MARKED).parquet(attempt)
+    stored = stored_batches(spark, path)
+    months = _read_batches(spark, path, [stored[name]], schema).select("month_asof").distinct().collect()
+    if len(stored.keys() - _last_compaction(spark, path)[1]) >= compact_after:
+        compact(spark, path, schema)
+    return sorted(r[0] for r in months)
+
+
+def change_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Per batch: rows received, loan-months inserted, versions restated and rows received again.
+
+    A loan-month's earliest version is its insertion, each other version a
+    restatement, and every further copy of a version a row received again.
     """
-    spark = batch.sparkSession
-    cols = batch.columns
-    schema = batch.schema
-    n_buckets = table_buckets(spark, path, n_buckets)
-    staged_batch = batch.withColumn(BUCKET, bucket_of(bucket_key, n_buckets))
-    cells = [(r[0], r[1]) for r in staged_batch.select(month, BUCKET).distinct().collect()]
-    if not cells:
-        return []
-    combined = staged_batch
-    if _exists(spark, path):
-        current = spark.read.schema(T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType(), True)])).parquet(path)
-        touched_months = sorted({m for m, _ in cells})
-        touched = current.where(F.col(month).isin(touched_months)).join(
-            F.broadcast(spark.createDataFrame(cells, f"{month} int, {BUCKET} int")), [month, BUCKET], "left_semi"
-        )
-        combined = touched.select(*cols, BUCKET).unionByName(staged_batch.select(*cols, BUCKET))
-    merged = latest_versions(combined.repartition(month, BUCKET), key, version, cluster=(month, BUCKET))
-    # Dynamic overwrite stages the new cells and swaps them in at job commit, so the plan may
-    # read the cells it replaces; the aggregate already clusters rows by cell, one writer each.
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(month, BUCKET).parquet(path)
-    _record_buckets(spark, path, n_buckets)
-    return sorted({m for m, _ in cells})
-
+    path = path.rstrip("/")
+    rows = _read_batches(spark, path, list(stored_batches(spark, path).values()), schema)
+    versions = rows.groupBy(*PANEL_KEY, "loaded_at", "batch").agg(F.count(F.lit(1)).alias("__n"))
+    earlier = F.lag("loaded_at").over(Window.partitionBy(*PANEL_KEY).orderBy("loaded_at", "batch"))
+    kinds = versions.withColumn("__earlier", earlier).select(
+        "batch", "__n",
+        F.col("__earlier").isNull().cast("long").alias("__inserted"),
+        F.coalesce(F.col("__earlier") != F.col("loaded_at"), F.lit(False)).cast("long").alias("__restated"),
+    )
+    return kinds.groupBy("batch").agg(
+        F.sum("__n").alias("n_rows"),
+        F.sum("__inserted").alias("n_inserted"),
+        F.sum("__restated").alias("n_restated"),
+        F.sum(F.col("__n") - F.col("__inserted") - F.col("__restated")).alias("n_resent"),
+    )

@@ -2,9 +2,10 @@
 
 Arrivals land as Parquet files in a folder; a file stream with the declared
 schema reads them in arrival (file modification) order. Each micro-batch is
-upserted into the current panel (``sources.current.merge_batch``) and, when a
-book summary path is given, the months the batch touched are re-summarised
-from the current panel and overwritten in the summary table.
+upserted into the current panel (``sources.current.merge_batch``) under a name
+made of the stream's id and the batch's number; when a book summary path is
+given, the months the batch touched are re-summarised from the current panel
+and overwritten in the summary table.
 
 Why not a watermark and a streaming aggregate: late rows may arrive any number
 of months late and restate a loan-month already counted, so a month is never
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lendscope.sources.current import DEFAULT_BUCKETS, merge_batch, read_current
+from lendscope.sources.current import COMPACT_AFTER, merge_batch, read_current
 from lendscope.sources.tables import SCHEMAS
 
 PANEL_SCHEMA: T.StructType = SCHEMAS["loan_months"]
@@ -53,7 +54,7 @@ def refresh_book(spark: SparkSession, panel_path: str, book_path: str, months: l
     """Recompute the summary rows of ``months`` from the current panel and overwrite only those months."""
     if not months:
         return
-    panel = read_current(spark, panel_path, PANEL_SCHEMA).where(F.col("month_asof").isin(months))
+    panel = read_current(spark, panel_path, PANEL_SCHEMA, months)
     (
         monthly_book(panel)
         .repartition("month_asof")
@@ -75,7 +76,7 @@ def start_panel_ingest(
     checkpoint_dir: str,
     book_path: str | None = None,
     max_files_per_trigger: int = 8,
-    n_buckets: int = DEFAULT_BUCKETS,
+    compact_after: int = COMPACT_AFTER,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -88,7 +89,9 @@ def start_panel_ingest(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        months = merge_batch(batch, panel_path, n_buckets=n_buckets)
+        # batch numbers start anew with a new checkpoint, the stream's id does not repeat
+        stream_id = batch.sparkSession.read.schema("id string").json(f"{checkpoint_dir}/metadata").collect()[0]["id"]
+        months = merge_batch(batch, panel_path, f"{stream_id}-{batch_id:09d}", compact_after)
         if book_path is not None:
             refresh_book(batch.sparkSession, panel_path, book_path, months)
 

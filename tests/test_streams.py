@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendscope.plans import streams as jobs
-from lendscope.sources.current import merge_batch, read_current
+from lendscope.sources.current import compact, merge_batch, read_current, stored_batches
 from lendscope.sources.tables import SCHEMAS, read_table
 from lendscope.streaming.panel import MONTHLY_BOOK_SQL, PANEL_SCHEMA, read_book, run_panel_ingest
 from tests.helpers import assert_same
@@ -21,21 +21,71 @@ def test_upsert_backfill_matches_latest_versions(spark, small_dir, odd_dir, whic
     assert_same(jobs.panel_upserted(spark, folder, _scratch("panel") + "/t"), folder, jobs.CURRENT_PANEL_SQL)
 
 
+def _same_rows(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_upsert_is_idempotent_and_ignores_batch_boundaries(spark, small_dir):
     raw = read_table(spark, small_dir, "loan_months")
-    one = _scratch("one") + "/t"
-    merge_batch(raw, one, n_buckets=3)
-    many = _scratch("many") + "/t"
+    one, many = _scratch("one") + "/t", _scratch("many") + "/t"
+    merge_batch(raw, one, "all")
     cut = F.col("loaded_at") < F.lit("2024-06-01").cast("timestamp")
-    late_first = [raw.where(~cut), raw.where(cut), raw.where(F.col("month_asof") % 2 == 0)]
-    for b in late_first:
-        merge_batch(b, many, n_buckets=3)
+    for name, b in [("late", raw.where(~cut)), ("early", raw.where(cut)), ("again", raw.where(F.col("month_asof") % 2 == 0))]:
+        merge_batch(b, many, name, compact_after=2)
     a = read_current(spark, one, PANEL_SCHEMA)
-    b = read_current(spark, many, PANEL_SCHEMA)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    merge_batch(raw.where(cut), many, n_buckets=3)
-    c = read_current(spark, many, PANEL_SCHEMA)
-    assert c.exceptAll(a).count() == 0 and a.exceptAll(c).count() == 0
+    assert _same_rows(a, read_current(spark, many, PANEL_SCHEMA))
+    stored = stored_batches(spark, many)
+    merge_batch(raw.where(cut), many, "early")
+    assert stored_batches(spark, many) == stored
+    assert _same_rows(a, read_current(spark, many, PANEL_SCHEMA))
+    month = F.col("month_asof") == 20
+    assert _same_rows(a.where(month), read_current(spark, many, PANEL_SCHEMA, [20]))
+
+
+def _files(folder):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, fs in os.walk(folder) for f in fs}
+
+
+def test_a_batch_of_late_rows_adds_files_and_rewrites_none(spark, small_dir):
+    raw = read_table(spark, small_dir, "loan_months")
+    path = _scratch("late") + "/t"
+    merge_batch(raw, path, "first")
+    before = _files(path)
+    late = raw.where(F.col("month_asof") == 5).limit(3).withColumn("loaded_at", F.lit("2031-01-01").cast("timestamp"))
+    assert merge_batch(late, path, "late") == [5]
+    after = _files(path)
+    assert all(after[f] == t for f, t in before.items())
+    assert sum(os.path.getsize(f) for f in after.keys() - before.keys()) < 0.2 * sum(map(os.path.getsize, before))
+
+
+def test_a_write_that_stopped_half_way_loses_nothing(spark, small_dir):
+    """The success marker of a batch and of a compaction is taken away, as if their writes had been cut off."""
+    raw = read_table(spark, small_dir, "loan_months")
+    path = _scratch("crash") + "/t"
+    cut = F.col("loaded_at") < F.lit("2024-06-01").cast("timestamp")
+    merge_batch(raw.where(cut), path, "early")
+    early = read_current(spark, path, PANEL_SCHEMA).collect()
+    merge_batch(raw.where(~cut), path, "late")
+    os.remove(f"{stored_batches(spark, path)['late']}/_SUCCESS")
+    compact(spark, path, PANEL_SCHEMA)
+    compaction = os.listdir(f"{path}/compacted")[0]
+    os.remove(f"{path}/compacted/{compaction}/covers/_SUCCESS")
+    assert sorted(read_current(spark, path, PANEL_SCHEMA).collect(), key=str) == sorted(early, key=str)
+    merge_batch(raw.where(~cut), path, "late", compact_after=2)
+    whole = _scratch("whole") + "/t"
+    merge_batch(raw, whole, "all")
+    assert _same_rows(read_current(spark, path, PANEL_SCHEMA), read_current(spark, whole, PANEL_SCHEMA))
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_change_log_matches_sql_and_a_rerun_changes_nothing(spark, small_dir, odd_dir, which):
+    folder = small_dir if which == "small" else odd_dir
+    path = _scratch("log") + "/t"
+    for _ in range(2):
+        log = jobs.panel_changes(spark, folder, path)
+        assert_same(log, folder, jobs.PANEL_CHANGES_SQL)
+    inserted = log.agg(F.sum("n_inserted")).collect()[0][0]
+    assert inserted == read_current(spark, path, PANEL_SCHEMA).count()
 
 
 def test_stage_roundtrip_keeps_every_row_and_scenario(spark, sf_dir):
@@ -54,33 +104,22 @@ def test_stream_restarts_without_loss_or_double_counting(spark, small_dir):
     years = sorted(r[0] for r in raw.select(F.year("loaded_at")).distinct().collect())
     landing, panel, ckpt, book = (os.path.join(root, p) for p in ("landing", "panel", "ckpt", "book"))
     _land(raw, landing, years[:2])
-    run_panel_ingest(spark, landing, panel, ckpt, book, max_files_per_trigger=1, n_buckets=2)
+    run_panel_ingest(spark, landing, panel, ckpt, book, max_files_per_trigger=1, compact_after=2)
     _land(raw, landing, years[2:])
-    run_panel_ingest(spark, landing, panel, ckpt, book, max_files_per_trigger=1, n_buckets=2)
-    run_panel_ingest(spark, landing, panel, ckpt, book, max_files_per_trigger=1, n_buckets=2)
+    run_panel_ingest(spark, landing, panel, ckpt, book, max_files_per_trigger=1, compact_after=2)
+    run_panel_ingest(spark, landing, panel, ckpt, book, max_files_per_trigger=1, compact_after=2)
     cols = [f.name for f in SCHEMAS["loan_months"].fields]
     sql = f"SELECT {', '.join(cols)} FROM loan_months QUALIFY row_number() OVER (PARTITION BY loan_id, month_asof ORDER BY loaded_at DESC) = 1"
     assert_same(read_current(spark, panel, PANEL_SCHEMA), small_dir, sql)
     assert_same(read_book(spark, book), small_dir, MONTHLY_BOOK_SQL)
 
 
-def test_cells_are_sized_from_stored_bytes():
-    from lendscope.sources.current import MAX_BUCKETS, buckets_for
-
-    assert buckets_for(0, 48) == 1
-    assert buckets_for(9_400_000, 48) == 1
-    assert buckets_for(48 * 128 * 1024 * 1024 * 10, 48) == 10
-    assert buckets_for(100 * 2**40, 48) == MAX_BUCKETS
-
-
-def test_a_table_keeps_the_bucket_count_it_was_created_with(spark, small_dir):
-    from lendscope.sources.current import table_buckets
-
+def test_a_new_stream_into_an_old_panel_adds_its_batches(spark, small_dir):
+    root = _scratch("streams")
     raw = read_table(spark, small_dir, "loan_months")
-    path = _scratch("layout") + "/t"
-    cut = F.col("loaded_at") < F.lit("2024-06-01").cast("timestamp")
-    merge_batch(raw.where(cut), path, n_buckets=3)
-    merge_batch(raw.where(~cut), path, n_buckets=5)
-    assert table_buckets(spark, path, 99) == 3
-    got = read_current(spark, path, PANEL_SCHEMA)
-    assert got.count() == got.select("loan_id", "month_asof").distinct().count() == raw.select("loan_id", "month_asof").distinct().count()
+    odd = F.col("month_asof") % 2 == 1
+    for part, rows in (("a", raw.where(odd)), ("b", raw.where(~odd))):
+        rows.write.parquet(f"{root}/{part}")
+        run_panel_ingest(spark, f"{root}/{part}", f"{root}/panel", f"{root}/checkpoint-{part}")
+    loan_months = raw.select("loan_id", "month_asof").distinct().count()
+    assert read_current(spark, f"{root}/panel", PANEL_SCHEMA).count() == loan_months
