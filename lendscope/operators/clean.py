@@ -182,9 +182,9 @@ def clean_panel(panel: DataFrame, borrowers_clean: DataFrame) -> DataFrame:
     ).drop("__b_income", "__b_score", "__b_income_missing", "__b_intro_missing", "income_filled", "__score", "__balance", "clip_lo", "clip_hi", "clipped")
 
 
-def issues_log(borrowers_clean: DataFrame, panel: DataFrame) -> DataFrame:
-    """One row per cleaning rule that fired (income_winsorised always), from one aggregate per table."""
-    c = borrowers_clean.agg(
+def issues_log(borrowers_clean: DataFrame, panel: DataFrame, by: tuple = ()) -> DataFrame:
+    """One row per cleaning rule that fired (income_winsorised always), per group of ``by``; one aggregate per table."""
+    c = borrowers_clean.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("unmapped").alias("unmapped"),
         F.count_if(F.col("income_missing_raw") == 1).alias("income_missing"),
@@ -192,7 +192,7 @@ def issues_log(borrowers_clean: DataFrame, panel: DataFrame) -> DataFrame:
         F.min("clip_lo").alias("lo"),
         F.min("clip_hi").alias("hi"),
     )
-    p = panel.agg(
+    p = panel.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("income").isNull()).alias("income_missing"),
         F.count_if(F.col("credit_score_reported").isNull()).alias("score_missing"),
@@ -211,6 +211,7 @@ def issues_log(borrowers_clean: DataFrame, panel: DataFrame) -> DataFrame:
         )
 
     cust = c.select(
+        *by,
         F.inline(
             F.array(
                 row("customers", "introducer", "introducer_unmapped_to_canonical", "warn", F.coalesce(F.col("unmapped"), F.lit(0)), F.col("n"),
@@ -223,6 +224,7 @@ def issues_log(borrowers_clean: DataFrame, panel: DataFrame) -> DataFrame:
         )
     )
     perf = p.select(
+        *by,
         F.inline(
             F.array(
                 row("monthly_perf", "income", "perf_income_filled_from_customers_income_clean", "info", F.col("income_missing"), F.col("n"),

@@ -89,6 +89,31 @@ def time_varying_features(panel: DataFrame) -> DataFrame:
     return utilisation_and_spread(paydown_rate(score_trend(rolling_delinquency(panel))))
 
 
+# Balance is 0 in the month a loan graduates, so a model of that month may only see earlier ones.
+KNOWN_BEFORE = {"balance": "prior_balance", "paydown_rate1": "prior_paydown_rate1", "util_proxy": "prior_util_proxy"}
+
+
+def prior_balance_features(panel: DataFrame, loans: DataFrame, balance: str = "balance_raw") -> DataFrame:
+    """Add the features in ``KNOWN_BEFORE``: balance, paydown and utilisation as the loan's earlier rows tell them.
+
+    The prior balance is the last one reported before this row, else the original
+    balance; paydown is its change since the row before, 0 on the first row.
+    """
+    w = loan_window()
+    reported = F.last(balance, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    lent = loans.select("loan_id", F.col("orig_balance").alias("__lent"))
+    known = panel.join(lent, "loan_id", "left").withColumn("prior_balance", F.coalesce(reported, F.col("__lent")))
+    earlier = F.lag("prior_balance").over(w)
+    paydown = clip(safe_div(earlier - F.col("prior_balance"), earlier), -0.5, 1.0)
+    use = clip(safe_div(F.col("prior_balance"), F.col("income") / F.lit(12.0)), 0.0, 10.0)
+    return known.withColumns({"prior_paydown_rate1": F.coalesce(paydown, F.lit(0.0)), "prior_util_proxy": use}).drop("__lent")
+
+
+def as_known_before(df: DataFrame) -> DataFrame:
+    """Rows whose balance features are those known before their month."""
+    return df.withColumns({name: F.col(prior) for name, prior in KNOWN_BEFORE.items()})
+
+
 HAZARD_COLUMNS = (
     "scenario_name", "loan_id", "month_asof", "loan_age_month", "event", "dpd30_roll3", "dpd30_roll6",
     "score_trend3", "rate_diff_bps", "balance", "apr", "prime_eligible",
@@ -162,12 +187,15 @@ def training_readiness(panel: DataFrame, split_month: int = DECISION_MONTH, colu
 
 
 def assert_ready(readiness: DataFrame) -> None:
-    """Raise if a split is empty (the result is at most a few rows)."""
-    rows = {r["item"]: r["n_rows"] for r in readiness.where(F.col("item").isin("train_rows", "valid_rows")).collect()}
+    """Raise if a split is empty or a checked column has nulls in training (at most one row a column)."""
+    rows = {r["item"]: r["n_rows"] for r in readiness.collect()}
     if not rows.get("train_rows"):
         raise ValueError("hazard training split is empty; move the split month later or supply more months")
     if not rows.get("valid_rows"):
         raise ValueError("hazard validation split is empty; move the split month earlier or supply more months")
+    with_nulls = sorted(rows.keys() - {"train_rows", "valid_rows"})
+    if with_nulls:
+        raise ValueError(f"features with nulls in the training split: {', '.join(with_nulls)}")
 
 
 def asof_snapshot(

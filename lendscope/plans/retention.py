@@ -11,6 +11,7 @@ concurrently. Surrogates, metrics and reports are per scenario.
 
 from __future__ import annotations
 
+import datetime
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lendscope.operators import clean, evaluate, explain, features, models, policy, reports, survival, uplift
 from lendscope.operators.panel import current_panel
+from lendscope.plans.cleaning import cleaning_evidence
 from lendscope.session import materialise, new_work_dir
 from lendscope.sources.stage import write_report_csv, write_stage_table
 from lendscope.sources.tables import read_table
@@ -34,23 +36,35 @@ class Prepared:
     scenarios: list[str]
 
 
-def prepare(spark: SparkSession, data_dir: str) -> Prepared:
-    """Clean, add features and dummies, and write the result to the shared folder."""
-    raw = current_panel(read_table(spark, data_dir, "loan_months"))
+def prepare(spark: SparkSession, data_dir: str, loan_months: DataFrame | None = None) -> Prepared:
+    """Clean, add features and dummies, and write the result to the shared folder.
+
+    ``loan_months`` stands in for the stored table, for instance with the rows known at some date.
+    """
+    raw = current_panel(read_table(spark, data_dir, "loan_months") if loan_months is None else loan_months)
     borrowers = clean.clean_borrowers(read_table(spark, data_dir, "borrowers"))
     cleaned = clean.clean_panel(raw, materialise(borrowers, spark, "borrowers-clean"))
-    featured = features.time_varying_features(cleaned)
-    vocab = features.introducer_vocabulary(raw, DECISION_MONTH)
+    featured = features.prior_balance_features(features.time_varying_features(cleaned), read_table(spark, data_dir, "loans"))
+    vocab = sorted(clean.CANONICAL_INTRODUCERS)[1:]
     encoded = features.encode_introducer(featured, vocab, source="introducer", already_clean=True)
     panel = materialise(encoded, spark, "panel-featured")
     scenarios = sorted(r[0] for r in panel.select("scenario_name").distinct().collect())  # a handful of names
     return Prepared(panel, models.feature_columns(vocab), scenarios)
 
 
+def _hazard_rows(prepared: Prepared) -> DataFrame:
+    """Loan-months with the features known before each month, as every hazard model sees them."""
+    return models.assemble(features.as_known_before(prepared.panel), prepared.columns)
+
+
 def _hazard_model(prepared: Prepared) -> models.CalibratedTrees:
     """The calibrated boosted-tree hazard, fitted on the training months."""
-    train = models.assemble(prepared.panel.where(F.col("month_asof") <= DECISION_MONTH), prepared.columns)
-    return models.fit_calibrated_trees(train, "graduated_this_month")
+    return models.fit_calibrated_trees(_hazard_rows(prepared).where(F.col("month_asof") <= DECISION_MONTH), "graduated_this_month")
+
+
+def _with_hazard(prepared: Prepared, model) -> DataFrame:
+    """Loan-months with the model's graduation hazard."""
+    return model.transform(_hazard_rows(prepared), "hazard").withColumn("hazard", survival.clip_hazard(F.col("hazard")))
 
 
 def _score(model, df: DataFrame, columns: list[str], out: str) -> DataFrame:
@@ -63,14 +77,26 @@ def hazard_gbt(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     prepared = prepare(spark, data_dir)
     model = _hazard_model(prepared)
     model.save(f"{out_dir}/models/hazard")
-    scored = _score(model, prepared.panel, prepared.columns, "hazard")
-    return scored.select("loan_id", "month_asof", survival.clip_hazard(F.col("hazard")).alias("hazard"))
+    return _with_hazard(prepared, model).select("loan_id", "month_asof", "hazard")
+
+
+def hazard_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean predicted hazard and observed graduation rate of every month after the decision month,
+    from a model that is fitted once and then left alone."""
+    prepared = prepare(spark, data_dir)
+    later = _with_hazard(prepared, _hazard_model(prepared)).where(F.col("month_asof") > DECISION_MONTH)
+    return later.groupBy("scenario_name", "month_asof").agg(
+        F.count(F.lit(1)).alias("n_loans"),
+        F.sum("graduated_this_month").cast("long").alias("n_graduated"),
+        F.avg("graduated_this_month").alias("observed_rate"),
+        F.avg("hazard").alias("mean_hazard"),
+    )
 
 
 def hazard_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the L2 logistic hazard on training months and score the validation months."""
     prepared = prepare(spark, data_dir)
-    data = models.assemble(prepared.panel, prepared.columns)
+    data = _hazard_rows(prepared)
     model = models.fit_logit(data.where(F.col("month_asof") <= DECISION_MONTH), "graduated_this_month")
     return model.transform(data.where(F.col("month_asof") > DECISION_MONTH), "hazard").select("loan_id", "month_asof", "hazard")
 
@@ -83,7 +109,7 @@ def _uplift_scores(prepared: Prepared) -> DataFrame:
     training split.
     """
     spark = prepared.panel.sparkSession
-    decision = materialise(features.stratified_split(features.decision_dataset(prepared.panel)), spark, "decision")
+    decision = materialise(features.stratified_split(features.decision_dataset(prepared.panel, balance="balance_raw")), spark, "decision")
     d = models.assemble(decision, prepared.columns)
     train = d.where(F.col("split") == "train")
     fitted = models.fit_all(
@@ -113,87 +139,193 @@ def _filled(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in columns})
 
 
-def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Permutation importance of a ridge surrogate (penalty 1) of the fitted hazard, per scenario.
+_DRIVERS = "scenario_name string, model_kind string, feature string, importance double"
+
+
+def _risk_drivers(prepared: Prepared, rows: DataFrame, target: str) -> DataFrame:
+    """Permutation importance of a ridge surrogate (penalty 1) of ``target``, per scenario.
 
     Each surrogate is one aggregate over the scenario's open loans; only one
     number per feature reaches the driver.
     """
-    prepared = prepare(spark, data_dir)
-    snap = features.asof_snapshot(prepared.panel, DECISION_MONTH, 0.0)
-    rows = materialise(_score(_hazard_model(prepared), snap, prepared.columns, "hazard"), spark, "risk-rows")
     out = []
     for s in prepared.scenarios:
         part = _filled(rows.where(F.col("scenario_name") == s), prepared.columns)
-        for f, imp in explain.permutation_importance(part, prepared.columns, "hazard", alpha=1.0):
-            out.append((s, "hazard", f, float(imp)))
-    return spark.createDataFrame(out, "scenario_name string, model_kind string, feature string, importance double")
+        out += [(s, "hazard", f, float(i)) for f, i in explain.permutation_importance(part, prepared.columns, target, alpha=1.0)]
+    return rows.sparkSession.createDataFrame(out, _DRIVERS)
 
 
-def uplift_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def _uplift_drivers(prepared: Prepared, rows: DataFrame) -> DataFrame:
     """|coefficient| of a ridge (penalty 2) of the doubly robust ITE on standardised features, per scenario."""
-    prepared = prepare(spark, data_dir)
-    scored = materialise(uplift.doubly_robust_ite(_uplift_scores(prepared)), spark, "uplift-rows")
     out = []
     for s in prepared.scenarios:
-        part = _filled(scored.where(F.col("scenario_name") == s), prepared.columns)
-        for f, imp in explain.standardised_coefficients(part, prepared.columns, "ite_retention_12m", alpha=2.0):
-            out.append((s, "uplift", f, float(imp)))
-    return spark.createDataFrame(out, "scenario_name string, model_kind string, feature string, importance double")
+        part = _filled(rows.where(F.col("scenario_name") == s), prepared.columns)
+        fitted = explain.standardised_coefficients(part, prepared.columns, "ite_retention_12m", alpha=2.0)
+        out += [(s, "uplift", f, float(i)) for f, i in fitted]
+    return rows.sparkSession.createDataFrame(out, _DRIVERS)
 
 
-def retention_decision_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: float = 50000.0, offer_bps: int = 100) -> DataFrame:
-    """The retention job end to end.
+def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features the fitted hazard of the open loans relies on most."""
+    prepared = prepare(spark, data_dir)
+    snap = features.asof_snapshot(prepared.panel, DECISION_MONTH, 0.0, balance="balance_raw")
+    rows = materialise(_score(_hazard_model(prepared), snap, prepared.columns, "hazard"), spark, "risk-rows")
+    return _risk_drivers(prepared, rows, "hazard")
 
-    Cleans and features the panel, fits the hazard and the uplift models,
-    scores the book at the decision month, values offers, and publishes per
-    scenario: risk by loan, uplift by loan, model metrics,
-    calibration, lift, frontier, policies, drivers, reasons and the target
-    list. Returns the target list as written.
-    """
-    out_dir = out_dir or new_work_dir(spark, "retention")
+
+def uplift_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features the estimated offer effect of the decision loans relies on most."""
     prepared = prepare(spark, data_dir)
+    return _uplift_drivers(prepared, materialise(uplift.doubly_robust_ite(_uplift_scores(prepared)), spark, "uplift-rows"))
+
+
+@dataclass
+class ScoredBook:
+    prepared: Prepared
+    risk: DataFrame  # open loans with their graduation probabilities
+    uplift: DataFrame  # decision loans with the effect of an offer
+
+
+def score_book(spark: SparkSession, data_dir: str, out_dir: str) -> ScoredBook:
+    """Check the training rows, fit and save the models, and score the book at the decision month."""
+    prepared = prepare(spark, data_dir)
+    features.assert_ready(features.training_readiness(prepared.panel, DECISION_MONTH, features.NUMERIC_FEATURES))
     # the hazard fit and the uplift fits do not depend on each other: run them together
     both = models.fit_all({"hazard": partial(_hazard_model, prepared), "uplift": partial(_uplift_scores, prepared)})
-    hazard, scores = both["hazard"], both["uplift"]
+    hazard = both["hazard"]
     hazard.save(f"{out_dir}/models/hazard")
-
-    snap = features.asof_snapshot(prepared.panel, DECISION_MONTH, 0.0)
+    # what the snapshot knows lies before every month it is projected to
+    snap = features.asof_snapshot(prepared.panel, DECISION_MONTH, 0.0, balance="balance_raw")
     risk = survival.survival_summary(snap, lambda df: _score(hazard, df, prepared.columns, "hazard"))
-    risk = survival.risk_decile(risk)
-    risk = materialise(risk, spark, "risk-by-loan")
-    write_stage_table(risk, out_dir, "eval", "risk_by_loan")
+    effects = uplift.doubly_robust_ite(both["uplift"]).withColumn("segment", uplift.segment())
+    return ScoredBook(
+        prepared, materialise(survival.risk_decile(risk), spark, "risk-by-loan"), materialise(effects, spark, "uplift-by-loan")
+    )
 
-    outcomes = features.horizon_outcomes(prepared.panel).select("scenario_name", "loan_id", "event_observed", "time_to_event", "y_3m", "y_6m", "y_12m")
-    evaluated = risk.join(outcomes, ["scenario_name", "loan_id"])
-    surv_metrics = evaluate.survival_metrics(evaluated)
 
-    upl = uplift.doubly_robust_ite(scores).withColumn("segment", uplift.segment())
-    upl = materialise(upl, spark, "uplift-by-loan")
-    write_stage_table(upl, out_dir, "eval", "uplift_by_loan")
-    curve = uplift.uplift_curve(upl)
-    auuc = uplift.auuc(curve, upl)
-    effects = uplift.effect_comparison(upl)
+def _evaluated(book: ScoredBook) -> DataFrame:
+    """Risks of the decision loans beside what became of them."""
+    outcomes = features.horizon_outcomes(book.prepared.panel, balance="balance_raw")
+    observed = ["event_observed", "time_to_event", "y_3m", "y_6m", "y_12m"]
+    return book.risk.join(outcomes.select("scenario_name", "loan_id", *observed), ["scenario_name", "loan_id"])
+
+
+def retention_reports(book: ScoredBook) -> dict[str, DataFrame]:
+    """The six reports that the decision page reads, each with its ``scenario_name``."""
+    prepared, risk, upl = book.prepared, book.risk, book.uplift
+    metrics = reports.model_metrics(
+        evaluate.survival_metrics(_evaluated(book)), uplift.auuc(uplift.uplift_curve(upl), upl), uplift.effect_comparison(upl)
+    )
+    decision = risk.join(upl.select("scenario_name", "loan_id"), ["scenario_name", "loan_id"], "left_semi")
+    local = _surrogate_reasons(prepared, decision, "prob_graduate_12m", "hazard").unionByName(
+        _surrogate_reasons(prepared, upl, "ite_retention_12m", "uplift")
+    )
+    return {
+        "graduation_risk_by_loan": risk.select(
+            "scenario_name", "loan_id", "month_asof", "product", "balance", "prob_graduate_3m", "prob_graduate_6m", "prob_graduate_12m",
+            "expected_time_to_graduate_months", "risk_decile",
+        ),
+        "uplift_by_loan": policy.offer_grid(upl).select(
+            "scenario_name", "loan_id", "treatment_bps", "ite_retention_12m", "segment", "incremental_retained_balance", "incremental_nii", "cost",
+        ),
+        "model_metrics": metrics.where(F.col("metric_name") != "effect_bias_gap"),
+        "frontier": policy.frontier_by_count(upl).unionByName(policy.frontier_by_cost(upl)),
+        "explainability_global": _risk_drivers(prepared, risk, "prob_graduate_12m").unionByName(_uplift_drivers(prepared, upl)),
+        "explainability_local": local,
+    }
+
 
-    reports_out = {
-        "model_metrics": reports.model_metrics(surv_metrics, auuc, effects),
+def publish_reports(spark: SparkSession, published: dict[str, DataFrame], scenarios: list[str], out_dir: str) -> DataFrame:
+    """Write each scenario's reports as headed CSV; a rerun into the same folder replaces them.
+
+    Returns where each lies and how many rows it has, one row per scenario and report.
+    """
+    listed = []
+    for report, rows in published.items():
+        rows = materialise(rows, spark, report)
+        counts = {r["scenario_name"]: r["count"] for r in rows.groupBy("scenario_name").count().collect()}
+        for s in scenarios:
+            path = write_report_csv(rows.where(F.col("scenario_name") == s), f"{out_dir}/{report}_{s}.csv")
+            listed.append((s, report, path, counts.get(s, 0)))
+    return spark.createDataFrame(listed, "scenario_name string, report string, path string, n_rows bigint")
+
+
+def reports_exported(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit, score and publish the six retention reports of every scenario; returns where each one lies."""
+    out_dir = out_dir or new_work_dir(spark, "retention-reports")
+    book = score_book(spark, data_dir, out_dir)
+    return publish_reports(spark, retention_reports(book), book.prepared.scenarios, f"{out_dir}/reports")
+
+
+def retention_decision_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: float = 50000.0, offer_bps: int = 100) -> DataFrame:
+    """The retention job end to end.
+
+    Writes the evidence of the cleaning, fits and saves the models, scores the
+    book at the decision month, and publishes per scenario the six reports of the
+    decision page, calibration, lift, policies, segments and the scorecard.
+    Returns the list of loans to make an offer to, as written.
+    """
+    out_dir = out_dir or new_work_dir(spark, "retention")
+    cleaning_evidence(spark, data_dir, f"{out_dir}/evidence")
+    book = score_book(spark, data_dir, out_dir)
+    risk, upl, evaluated = book.risk, book.uplift, _evaluated(book)
+    write_stage_table(risk, out_dir, "eval", "risk_by_loan")
+    write_stage_table(upl, out_dir, "eval", "uplift_by_loan")
+    top = policy.policy_top_uplift(upl)
+    more = {
         "calibration": evaluate.calibration_bins(evaluated),
         "lift": evaluate.decile_lift(evaluated),
-        "frontier": policy.frontier_by_count(upl).unionByName(policy.frontier_by_cost(upl)),
-        "policy_outcomes": policy.policy_top_uplift(upl).unionByName(policy.policy_risk_filtered(upl, risk)),
+        "policy_outcomes": top.unionByName(policy.policy_risk_filtered(upl, risk)),
         "segment_mix": reports.segment_mix(upl),
         "scorecard": reports.validation_scorecard(
-            evaluate.concordance_index(evaluated), evaluate.auc_by_horizon(evaluated), auuc, policy.policy_top_uplift(upl), effects
+            evaluate.concordance_index(evaluated), evaluate.auc_by_horizon(evaluated), uplift.auuc(uplift.uplift_curve(upl), upl),
+            top, uplift.effect_comparison(upl),
         ),
-        "risk_reasons": _surrogate_reasons(prepared, risk, "prob_graduate_12m", "hazard"),
     }
-    for name, df in reports_out.items():
-        write_report_csv(df, f"{out_dir}/reports/{name}")
+    publish_reports(spark, retention_reports(book) | more, book.prepared.scenarios, f"{out_dir}/reports")
 
     chosen = policy.choose_targets(upl, bps=offer_bps, budget=budget)
-    targets = reports.target_list(chosen, risk, limit=None)
-    targets.write.mode("overwrite").parquet(f"{out_dir}/reports/targets")
-    return spark.read.parquet(f"{out_dir}/reports/targets")
+    reports.target_list(chosen, risk, limit=None).write.mode("overwrite").parquet(f"{out_dir}/targets")
+    return spark.read.parquet(f"{out_dir}/targets")
+
+
+BACKTEST_MONTHS = range(18, 37, 3)
+FIRST_MONTH = datetime.date(2022, 1, 1)  # month 0 of the panel
+
+
+def _backtest_at(spark: SparkSession, data_dir: str, month: int) -> DataFrame:
+    """12-month risks of the book at ``month`` from what was loaded by then, beside what happened later."""
+    arrivals = read_table(spark, data_dir, "loan_months")
+    loaded_by = F.add_months(F.lit(FIRST_MONTH), month + 2).cast("timestamp")
+    known = arrivals.where((F.col("month_asof") <= month) & (F.col("loaded_at") < loaded_by))
+    prepared = prepare(spark, data_dir, known)
+    book = features.asof_snapshot(prepared.panel, month, balance="balance_raw")
+    if prepared.panel.where(F.col("graduated_this_month") == 1).isEmpty():
+        scored = book.withColumn("risk", F.lit(None).cast("double"))
+    else:
+        model = models.fit_logit(_hazard_rows(prepared), "graduated_this_month")
+        ahead = survival.survival_summary(book, lambda df: _score(model, df, prepared.columns, "hazard"), (12,), 12)
+        scored = ahead.withColumnRenamed("prob_graduate_12m", "risk")
+    later = current_panel(arrivals).where((F.col("month_asof") > month) & (F.col("month_asof") <= month + 12))
+    gone = later.where(F.col("graduated_this_month") == 1).select("loan_id", F.lit(1).alias("__gone")).distinct()
+    outcome = F.coalesce("__gone", F.lit(0)).alias("graduated")
+    rows = scored.select("scenario_name", "loan_id", "risk").join(gone, "loan_id", "left")
+    return materialise(rows.select("scenario_name", F.lit(month).alias("decision_month"), "risk", outcome), spark, f"backtest-{month}")
+
+
+def quarterly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the hazard every quarter on the rows loaded by then, and compare its 12-month risks with the outcome."""
+    by_month = models.fit_all({m: partial(_backtest_at, spark, data_dir, m) for m in BACKTEST_MONTHS})
+    rows = None
+    for part in by_month.values():
+        rows = part if rows is None else rows.unionByName(part)
+    key = ["scenario_name", "decision_month"]
+    rates = rows.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n_loans"), F.sum("graduated").cast("long").alias("n_graduated"),
+        F.avg("graduated").alias("observed_rate"), F.avg("risk").alias("predicted_rate"),
+    )
+    auc = evaluate.split_auc(rows.where(F.col("risk").isNotNull()), "graduated", "risk", key).select(*key, "auc")
+    return rates.join(auc, key, "left")
 
 
 def _surrogate_reasons(prepared: Prepared, scored: DataFrame, target: str, model_kind: str) -> DataFrame:
