@@ -7,41 +7,68 @@ from pyspark.sql import functions as F
 
 from lendscope.operators import explain, models
 from lendscope.operators.evaluate import split_auc
-from lendscope.plans import retention
-from lendscope.sources.stage import read_stage_table
+from lendscope.plans import cleaning, retention
+from tests.helpers import assert_same
+
+REPORT_ROWS = {"model_metrics": 9, "frontier": 12, "explainability_global": 38}
 
 
 @pytest.fixture(scope="module")
-def fitted(spark, sf_dir):
-    prepared = retention.prepare(spark, sf_dir)
-    both = models.fit_all({"hazard": partial(retention._hazard_model, prepared), "uplift": partial(retention._uplift_scores, prepared)})
-    return prepared, both["hazard"], both["uplift"].cache()
+def out_dir(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("retention"))
 
 
-def test_hazard_is_calibrated_and_ranks_validation_months(fitted):
-    prepared, hazard, _ = fitted
-    scored = retention._score(hazard, prepared.panel, prepared.columns, "hazard")
-    train = scored.where(F.col("month_asof") <= 18).agg(F.avg("hazard").alias("p"), F.avg("graduated_this_month").alias("y")).collect()[0]
-    assert abs(train["p"] - train["y"]) <= 0.1 * train["y"]
-    auc = split_auc(scored.where(F.col("month_asof") > 18), "graduated_this_month", "hazard").collect()[0]["auc"]
-    assert auc > 0.55
-    assert scored.count() == prepared.panel.count()
+@pytest.fixture(scope="module")
+def book(spark, sf_dir, out_dir):
+    return retention.score_book(spark, sf_dir, out_dir)
 
 
-def test_logit_hazard_is_calibrated_and_ranks_validation_months(fitted):
-    prepared, _, _ = fitted
-    data = models.assemble(prepared.panel, prepared.columns)
-    model = models.fit_logit(data.where(F.col("month_asof") <= 18), "graduated_this_month")
-    scored = model.transform(data, "hazard")
+@pytest.fixture(scope="module")
+def hazards(book, out_dir):
+    """Hazards of every loan-month from the model as saved."""
+    return retention._with_hazard(book.prepared, models.CalibratedTrees.load(f"{out_dir}/models/hazard")).cache()
+
+
+def _is_calibrated_and_ranks(scored):
     train = scored.where(F.col("month_asof") <= 18).agg(F.avg("hazard").alias("p"), F.avg("graduated_this_month").alias("y")).collect()[0]
     assert abs(train["p"] - train["y"]) <= 0.1 * train["y"]
     valid = scored.where(F.col("month_asof") > 18)
-    assert split_auc(valid, "graduated_this_month", "hazard").collect()[0]["auc"] > 0.55
-    assert valid.where((F.col("hazard") <= 0) | (F.col("hazard") >= 1)).count() == 0
+    # a hazard that reads the outcome from the row itself would rank almost perfectly
+    assert 0.55 < split_auc(valid, "graduated_this_month", "hazard").collect()[0]["auc"] < 0.95
+    assert valid.where((F.col("hazard") <= 0) | (F.col("hazard") >= 1)).isEmpty()
+
+
+def test_saved_hazard_is_calibrated_and_ranks_validation_months(book, hazards):
+    _is_calibrated_and_ranks(hazards)
+    assert hazards.count() == book.prepared.panel.count()
 
 
-def test_propensity_matches_the_treated_share_and_ranks_held_out_loans(fitted):
-    _, _, u = fitted
+def test_hazard_keeps_its_level_after_the_decision_month(hazards):
+    later = hazards.where(F.col("month_asof") > 18).agg(F.avg("hazard").alias("p"), F.avg("graduated_this_month").alias("y")).collect()[0]
+    assert abs(later["p"] - later["y"]) <= 0.5 * later["y"]
+
+
+def test_a_rows_own_balance_does_not_bear_on_its_hazard(book, hazards, out_dir):
+    model = models.CalibratedTrees.load(f"{out_dir}/models/hazard")
+    changed = book.prepared.panel.withColumns({c: F.lit(0.0) for c in ("balance", "paydown_rate1", "util_proxy")})
+    again = retention._with_hazard(retention.Prepared(changed, book.prepared.columns, []), model)
+    key = ["loan_id", "month_asof"]
+    both = hazards.select(*key, F.col("hazard").alias("h")).join(again.select(*key, "hazard"), key)
+    assert both.where(F.abs(F.col("h") - F.col("hazard")) > 1e-12).isEmpty()
+
+
+def test_logit_hazard_is_calibrated_and_ranks_validation_months(book):
+    rows = retention._hazard_rows(book.prepared)
+    _is_calibrated_and_ranks(models.fit_logit(rows.where(F.col("month_asof") <= 18), "graduated_this_month").transform(rows, "hazard"))
+
+
+def test_mean_risk_is_near_the_observed_graduation_rate(book):
+    r = retention._evaluated(book).agg(F.avg("prob_graduate_12m").alias("p"), F.avg("y_12m").alias("y")).collect()[0]
+    assert abs(r["p"] - r["y"]) <= 0.5 * r["y"]
+
+
+def test_propensity_matches_the_treated_share_and_ranks_held_out_loans(book):
+    u = book.uplift
     r = u.agg(F.avg("treated").alias("share"), F.avg("propensity").alias("mean"), F.min("propensity").alias("lo"), F.max("propensity").alias("hi")).collect()[0]
     assert abs(r["mean"] - r["share"]) <= 0.03
     assert 0.02 <= r["lo"] and r["hi"] <= 0.98
@@ -49,9 +76,8 @@ def test_propensity_matches_the_treated_share_and_ranks_held_out_loans(fitted):
     assert u.count() == u.select("loan_id").distinct().count()
 
 
-def test_outcome_models_match_retention_and_offers_help_on_average(fitted):
-    _, _, u = fitted
-    r = u.agg(
+def test_outcome_models_match_retention_and_offers_help_on_average(book):
+    r = book.uplift.agg(
         F.avg(F.when(F.col("treated") == 0, F.col("mu0_retention"))).alias("mu0"),
         F.avg(F.when(F.col("treated") == 0, F.col("retained_within_h").cast("double"))).alias("kept"),
         F.avg(F.col("mu1_retention") - F.col("mu0_retention")).alias("effect"),
@@ -63,28 +89,65 @@ def test_outcome_models_match_retention_and_offers_help_on_average(fitted):
     assert 0.001 <= r["lo"] and r["hi"] <= 0.999
 
 
-def test_surrogate_drivers_are_finite_and_unique(fitted):
-    prepared, hazard, u = fitted
-    from lendscope.operators import features, uplift
-
-    snap = retention._score(hazard, features.asof_snapshot(prepared.panel, 18, 0.0), prepared.columns, "hazard")
-    for s in prepared.scenarios:
-        part = retention._filled(snap.where(F.col("scenario_name") == s), prepared.columns)
-        imp = explain.permutation_importance(part, prepared.columns, "hazard", alpha=1.0)
+def test_surrogate_drivers_are_finite_and_unique(book):
+    for s in book.prepared.scenarios:
+        part = retention._filled(book.risk.where(F.col("scenario_name") == s), book.prepared.columns)
+        imp = explain.permutation_importance(part, book.prepared.columns, "prob_graduate_12m", alpha=1.0)
         assert 0 < len(imp) <= 30 and len({f for f, _ in imp}) == len(imp)
         assert all(math.isfinite(v) for _, v in imp)
-        ite = retention._filled(uplift.doubly_robust_ite(u).where(F.col("scenario_name") == s), prepared.columns)
-        coefs = explain.standardised_coefficients(ite, prepared.columns, "ite_retention_12m", alpha=2.0)
+        ite = retention._filled(book.uplift.where(F.col("scenario_name") == s), book.prepared.columns)
+        coefs = explain.standardised_coefficients(ite, book.prepared.columns, "ite_retention_12m", alpha=2.0)
         assert all(math.isfinite(v) and v >= 0 for _, v in coefs)
 
 
-def test_decision_run_publishes_targets_within_budget(spark, sf_dir, tmp_path_factory):
+def test_every_published_report_reads_back_whole_and_a_rerun_replaces_it(spark, book, out_dir):
+    scenarios = book.prepared.scenarios
+    published = retention.retention_reports(book)
+    small = {k: published[k] for k in ("frontier", "model_metrics")}
+    retention.publish_reports(spark, small, scenarios, f"{out_dir}/reports")
+    listed = retention.publish_reports(spark, published, scenarios, f"{out_dir}/reports").collect()
+    assert len(listed) == 6 * len(scenarios)
+    open_loans = {r[0]: r[1] for r in book.risk.groupBy("scenario_name").count().collect()}
+    decision = {r[0]: r[1] for r in book.uplift.groupBy("scenario_name").count().collect()}
+    for r in listed:
+        s, report = r["scenario_name"], r["report"]
+        assert r["path"].endswith(f"{report}_{s}.csv")
+        rows = spark.read.option("header", True).csv(r["path"])
+        assert rows.where(F.col("scenario_name") == s).count() == rows.count() == r["n_rows"]
+        sized = REPORT_ROWS | {"graduation_risk_by_loan": open_loans[s], "uplift_by_loan": 3 * decision[s], "explainability_local": 16 * decision[s]}
+        assert r["n_rows"] == sized[report]
+
+
+def test_cleaning_evidence_matches_sql_and_is_kept(spark, small_dir, out_dir):
+    assert_same(cleaning.cleaning_evidence(spark, small_dir, f"{out_dir}/evidence"), small_dir, cleaning.CLEANING_EVIDENCE_SQL, rel=1e-8)
+    for kept in ("raw/borrowers", "raw/loans", "raw/loan_months", "clean/borrowers", "clean/loans", "clean/loan_months", "profile/raw", "profile/clean", "rollup/raw", "rollup/clean", "issues"):
+        assert not spark.read.parquet(f"{out_dir}/evidence/{kept}").isEmpty()
+
+
+def test_backtest_ignores_rows_loaded_later(spark, small_dir, tmp_path_factory):
+    """Rows loaded after the decision month are made up; they must not move the month's risks."""
+    folder = str(tmp_path_factory.mktemp("later"))
+    for name in ("borrowers", "loans", "loan_months"):
+        df = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        if name == "loan_months":
+            late = df.where(F.col("month_asof") == 10).withColumns({"loaded_at": F.lit("2031-01-01").cast("timestamp"), "balance": F.lit(9e6)})
+            df = df.unionByName(late)
+        df.write.parquet(f"{folder}/{name}.parquet")
+    before, after = (
+        {(r["scenario_name"], r["n"]): r["p"] for r in retention._backtest_at(spark, d, 24).groupBy("scenario_name").agg(F.count("*").alias("n"), F.avg("risk").alias("p")).collect()}
+        for d in (small_dir, folder)
+    )
+    assert before.keys() == after.keys()
+    assert all(before[k] == pytest.approx(after[k], rel=1e-6) for k in before)
+
+
+def test_decision_run_publishes_targets_within_budget(spark, small_dir, tmp_path_factory, monkeypatch):
+    monkeypatch.setattr(retention.models, "fit_calibrated_trees", partial(models.fit_calibrated_trees, n_trees=10))
     out = str(tmp_path_factory.mktemp("run"))
-    targets = retention.retention_decision_run(spark, sf_dir, out_dir=out, budget=50000.0).toPandas()
+    targets = retention.retention_decision_run(spark, small_dir, out_dir=out, budget=50000.0).toPandas()
     assert len(targets) > 0
     assert (targets.groupby("scenario_name")["cum_cost"].max() <= 50000.0 + 1e-6).all()
     assert targets.groupby("scenario_name")["rank"].apply(lambda r: sorted(r) == list(range(1, len(r) + 1))).all()
-    for report in ("model_metrics", "calibration", "lift", "frontier", "policy_outcomes", "segment_mix", "scorecard", "risk_reasons"):
-        assert os.path.isdir(os.path.join(out, "reports", report))
-    risk = read_stage_table(spark, out, "eval", "risk_by_loan")
-    assert risk.count() == risk.select("loan_id").distinct().count() > 0
+    for s in targets["scenario_name"].unique():
+        for report in ("calibration", "lift", "policy_outcomes", "segment_mix", "scorecard"):
+            assert os.path.isdir(f"{out}/reports/{report}_{s}.csv")
