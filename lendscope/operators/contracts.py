@@ -7,7 +7,7 @@ from the result with :func:`raise_on_violations`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,9 +113,9 @@ def raise_on_violations(results: DataFrame) -> None:
         raise ValueError(f"data contract violated: {detail}")
 
 
-def conform(df: DataFrame, required: Sequence[str], numeric: Sequence[str] = ()) -> DataFrame:
-    """Require columns and coerce the numeric ones; unparsable values become null."""
+def conform(df: DataFrame, required: Sequence[str], numeric: Mapping[str, str] | None = None) -> DataFrame:
+    """Require columns and coerce the numeric ones to the type given for each; unparsable values become null."""
     missing = [c for c in required if c not in df.columns]
     if missing:
         raise ValueError(f"missing required columns: {missing}")
-    return df.withColumns({c: F.col(c).cast("string").try_cast("double") for c in numeric if c in df.columns})
+    return df.withColumns({c: F.col(c).cast("string").try_cast(kind) for c, kind in (numeric or {}).items() if c in df.columns})
