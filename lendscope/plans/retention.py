@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lendscope.operators import clean, evaluate, explain, features, models, policy, reports, survival, uplift
 from lendscope.operators.panel import current_panel
 from lendscope.plans.cleaning import cleaning_evidence
-from lendscope.session import materialise, new_work_dir
+from lendscope.session import materialise, new_work_dir, temporary_tables
 from lendscope.sources.stage import write_report_csv, write_stage_table
 from lendscope.sources.tables import read_table
 
@@ -253,8 +253,9 @@ def publish_reports(spark: SparkSession, published: dict[str, DataFrame], scenar
 def reports_exported(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit, score and publish the six retention reports of every scenario; returns where each one lies."""
     out_dir = out_dir or new_work_dir(spark, "retention-reports")
-    book = score_book(spark, data_dir, out_dir)
-    return publish_reports(spark, retention_reports(book), book.prepared.scenarios, f"{out_dir}/reports")
+    with temporary_tables(spark):
+        book = score_book(spark, data_dir, out_dir)
+        return publish_reports(spark, retention_reports(book), book.prepared.scenarios, f"{out_dir}/reports")
 
 
 def retention_decision_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: float = 50000.0, offer_bps: int = 100) -> DataFrame:
@@ -263,29 +264,31 @@ def retention_decision_run(spark: SparkSession, data_dir: str, out_dir: str | No
     Writes the evidence of the cleaning, fits and saves the models, scores the
     book at the decision month, and publishes per scenario the six reports of the
     decision page, calibration, lift, policies, segments and the scorecard.
-    Returns the list of loans to make an offer to, as written.
+    Returns the list of loans to make an offer to, as written; tables it only
+    passed on from step to step are removed.
     """
     out_dir = out_dir or new_work_dir(spark, "retention")
-    cleaning_evidence(spark, data_dir, f"{out_dir}/evidence")
-    book = score_book(spark, data_dir, out_dir)
-    risk, upl, evaluated = book.risk, book.uplift, _evaluated(book)
-    write_stage_table(risk, out_dir, "eval", "risk_by_loan")
-    write_stage_table(upl, out_dir, "eval", "uplift_by_loan")
-    top = policy.policy_top_uplift(upl)
-    more = {
-        "calibration": evaluate.calibration_bins(evaluated),
-        "lift": evaluate.decile_lift(evaluated),
-        "policy_outcomes": top.unionByName(policy.policy_risk_filtered(upl, risk)),
-        "segment_mix": reports.segment_mix(upl),
-        "scorecard": reports.validation_scorecard(
-            evaluate.concordance_index(evaluated), evaluate.auc_by_horizon(evaluated), uplift.auuc(uplift.uplift_curve(upl), upl),
-            top, uplift.effect_comparison(upl),
-        ),
-    }
-    publish_reports(spark, retention_reports(book) | more, book.prepared.scenarios, f"{out_dir}/reports")
+    with temporary_tables(spark):
+        cleaning_evidence(spark, data_dir, f"{out_dir}/evidence")
+        book = score_book(spark, data_dir, out_dir)
+        risk, upl, evaluated = book.risk, book.uplift, _evaluated(book)
+        write_stage_table(risk, out_dir, "eval", "risk_by_loan")
+        write_stage_table(upl, out_dir, "eval", "uplift_by_loan")
+        top = policy.policy_top_uplift(upl)
+        more = {
+            "calibration": evaluate.calibration_bins(evaluated),
+            "lift": evaluate.decile_lift(evaluated),
+            "policy_outcomes": top.unionByName(policy.policy_risk_filtered(upl, risk)),
+            "segment_mix": reports.segment_mix(upl),
+            "scorecard": reports.validation_scorecard(
+                evaluate.concordance_index(evaluated), evaluate.auc_by_horizon(evaluated), uplift.auuc(uplift.uplift_curve(upl), upl),
+                top, uplift.effect_comparison(upl),
+            ),
+        }
+        publish_reports(spark, retention_reports(book) | more, book.prepared.scenarios, f"{out_dir}/reports")
 
-    chosen = policy.choose_targets(upl, bps=offer_bps, budget=budget)
-    reports.target_list(chosen, risk, limit=None).write.mode("overwrite").parquet(f"{out_dir}/targets")
+        chosen = policy.choose_targets(upl, bps=offer_bps, budget=budget)
+        reports.target_list(chosen, risk, limit=None).write.mode("overwrite").parquet(f"{out_dir}/targets")
     return spark.read.parquet(f"{out_dir}/targets")
 
 

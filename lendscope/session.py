@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
 # Settings every job relies on: ANSI-safe arithmetic is written with try_* functions,
 # timestamps are read and written in UTC, and adaptive execution re-plans joins
 # (skewed customers, small dimensions) from runtime sizes.
@@ -56,9 +61,30 @@ def materialise(df, spark: SparkSession | None = None, purpose: str = "stage"):
 
     Used where a result feeds several later jobs (fitted scores, cleaned panel):
     recomputation after a lost executor then starts from the written files,
-    not from the raw tables.
+    not from the raw tables. The files stay, since the result is read lazily,
+    unless ``temporary_tables`` surrounds the call.
     """
     spark = spark or df.sparkSession
     path = new_work_dir(spark, purpose)
+    if (made := _temporary.get()) is not None:
+        made.append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialise`` writes within the block once it ends, also after an error.
+
+    For jobs whose results are written elsewhere by then; whatever still reads
+    one of the tables must run inside the block.
+    """
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

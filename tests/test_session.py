@@ -1,6 +1,10 @@
+import os
+from functools import partial
+
 import pytest
 
-from lendscope.session import checkpoint_root
+from lendscope.operators.models import fit_all
+from lendscope.session import checkpoint_root, materialise, temporary_tables
 
 
 class _Conf:
@@ -35,3 +39,25 @@ def test_local_session_without_a_folder_gets_one_and_keeps_it():
 def test_cluster_session_without_a_folder_is_an_error():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(_Session("yarn"))
+
+
+def _stored(df):
+    return [f for f in df.inputFiles() if os.path.exists(f.removeprefix("file://"))]
+
+
+def test_temporary_tables_go_when_their_block_ends_and_no_others(spark):
+    before = materialise(spark.range(3))
+    with temporary_tables(spark):
+        inside = materialise(spark.range(5))
+        threaded = fit_all({n: partial(materialise, spark.range(n)) for n in (1, 2)})
+        assert inside.count() == 5 and all(_stored(df) for df in threaded.values())
+    after = materialise(spark.range(4))
+    assert not _stored(inside) and not any(_stored(df) for df in threaded.values())
+    assert (before.count(), after.count()) == (3, 4)
+
+
+def test_temporary_tables_go_after_an_error_too(spark):
+    with pytest.raises(ValueError), temporary_tables(spark):
+        inside = materialise(spark.range(5))
+        raise ValueError
+    assert not _stored(inside)
