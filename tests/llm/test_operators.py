@@ -1,6 +1,7 @@
 """Each operator against a brute-force version or a round trip, on rows made up for the test."""
 
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -128,6 +129,21 @@ def test_class_model_beats_single_words_on_texts_it_has_not_seen(spark, docs):
     assert classlm.text_scores(docs).count() == docs.count()
 
 
+def test_rare_words_take_the_class_of_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(classlm, "EXCHANGED", 40)
+    monkeypatch.setattr(classlm, "HEAD_SHARE", 2.0**-9)  # words below it are joined
+    rng = np.random.default_rng(5)
+    # made up: every noun follows an article, every verb a noun; most nouns and verbs are rare
+    texts = [" ".join(f"{'the' if k % 2 else 'a'} noun{rng.zipf(1.3) % 900} verb{rng.zipf(1.3) % 900}" for k in range(20)) for _ in range(400)]
+    texts += ["the noun901 verb901 a noun902 verb902"] * 2
+    held, learned = ([i for i in range(2000) if (zlib.crc32(str(i).encode()) % 7 == 2) == kept] for kept in (True, False))
+    tried = ["the noun901 verb902 a noun902 verb901", "the verb902 noun901 a verb901 noun902"]
+    df = spark.createDataFrame([*zip(learned, texts), *zip(held, tried)], "doc_id long, text string")
+    usual, swapped = classlm.text_scores(df).where("held_out").orderBy("doc_id").collect()
+    assert usual["base_score"] == pytest.approx(swapped["base_score"]) and usual["n_known"] == usual["n_tokens"] == 7
+    assert usual["score"] > swapped["score"] + 2
+
+
 def test_repair_is_the_cheapest_and_does_not_depend_on_stretches(spark, monkeypatch):
     # made-up chat turns
     rows = [(1, i, r, f"t{i}") for i, r in enumerate(["assistant", "user", "user", "bot", "system", "user", None])]
