@@ -102,9 +102,9 @@ def base_spans(text: Column) -> Column:
 
 
 def _context(text: Column, start: Column) -> Column:
-    """The two words before a place, lower-cased and without digits; empty where there are fewer."""
+    """The two words before the word at a place, lower-cased and without digits; empty where there are fewer."""
     before = F.substring(text, F.greatest(start - CONTEXT_CHARS + 1, F.lit(1)), F.least(start, F.lit(CONTEXT_CHARS)))
-    return F.lower(F.regexp_extract(F.regexp_replace(before, "[0-9]", "0"), r"(\S+\s+\S+)\s*$", 1))
+    return F.lower(F.regexp_extract(F.regexp_replace(before, "[0-9]", "0"), r"(\S+\s+\S+)\s+\S*$", 1))
 
 
 def _text_key(text: str) -> list[Column]:
@@ -140,18 +140,28 @@ def find_personal_data(df: DataFrame, text: str = "text", keep: tuple[str, ...]
     """
     c = F.coalesce(F.col(text), F.lit(""))
     rows = df.select(*keep, *_text_key(text), c.alias("__text"), base_spans(c).alias("__base"), _spans(c, WITH_DIGIT, "id").alias("__ids"))
+
+    def seen_at(s: Column, word_start: Column, seed: int) -> Column:
+        return F.struct(
+            s["start"].alias("start"),
+            s["end"].alias("end"),
+            F.sha2(s["hit"], 256).alias("instance"),
+            _context(F.col("__text"), word_start).alias("pattern"),
+            F.lit(seed).alias("seed"),
+        )
+
+    def within(s: Column, other: Column) -> Column:
+        return (other["start"] <= s["start"]) & (s["start"] < other["end"])
+
+    def word_start(s: Column) -> Column:
+        return F.coalesce(F.array_max(F.transform(F.filter("__ids", lambda t: within(s, t)), lambda t: t["start"])), s["start"])
+
+    # an entity counts once and as a whole, however many words it has
+    whole = F.filter("__base", lambda s: ~F.exists("__base", lambda b: within(s, b) & ((b["start"] < s["start"]) | (b["end"] > s["end"]))))
+    others = F.filter("__ids", lambda s: ~F.exists("__base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     seeds = F.when(
-        F.size("__ids") > 0,
-        F.transform(
-            "__ids",
-            lambda s: F.struct(
-                s["start"].alias("start"),
-                s["end"].alias("end"),
-                F.sha2(s["hit"], 256).alias("instance"),
-                _context(F.col("__text"), s["start"]).alias("pattern"),
-                F.exists("__base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])).cast("int").alias("seed"),
-            ),
-        ),
+        F.size("__ids") + F.size("__base") > 0,
+        F.concat(F.transform(whole, lambda s: seen_at(s, word_start(s), 1)), F.transform(others, lambda s: seen_at(s, s["start"], 0))),
     )
     plain = F.transform("__base", lambda s: F.struct(s["kind"], s["start"], s["end"]))
     found = materialise(rows.select(*keep, "k1", "k2", plain.alias("base"), seeds.alias("ids")), purpose="spans")

@@ -83,6 +83,15 @@ def test_contexts_of_seeds_reveal_other_identifiers(spark):
     assert more[20] == ["ZX-4471"] and more[21] == [] and more[0] == []
 
 
+def test_entities_of_several_words_or_without_digits_are_seeds(spark):
+    texts = [f"please contact agent +1 (555) 123-{i:04d} today" for i in range(20)]  # made up
+    texts += [f"you may write to {a}{b}@mail.org today" for a in "abcd" for b in "efghi"]
+    texts += ["please contact agent ZX-4471 today", "you may write to QY-12 today"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    more = {r["doc_id"]: [texts[r["doc_id"]][s["start"] : s["end"]] for s in r["more"]] for r in personal_data.find_personal_data(df).collect()}
+    assert {i: m for i, m in more.items() if m} == {40: ["ZX-4471"], 41: ["QY-12"]}
+
+
 def test_toxicity_learns_from_labels(spark):
     texts = [(i, "calm words about rivers " * 3 + ("awful insult" if i % 4 == 0 else "and hills")) for i in range(400)]
     labels = [(i, int(i % 4 == 0)) for i in range(400)] + [(1, None), (None, 1)]
