@@ -115,20 +115,25 @@ def _text_key(text: str) -> list[Column]:
 def believed_patterns(seen: DataFrame, rounds: int = ROUNDS, confident: float = CONFIDENT) -> DataFrame:
     """High-confidence patterns of ``seen(pattern, instance, seed)``: one column, ``pattern``.
 
-    A pattern needs at least ``LEAST_SEEDS`` different seeds. Each round takes
-    one sum over patterns and one maximum over instances.
+    A pattern needs at least ``LEAST_SEEDS`` different instances that are seeds
+    or believed by then, so what one pattern reveals can support the next. Each
+    round takes one sum over patterns and one maximum over instances.
     """
     edges = seen.where("pattern != ''").groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
-    # only patterns with enough seeds can ever be believed
-    useful = edges.groupBy("pattern").agg(F.sum("seed").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS).select("pattern")
+    # with fewer instances than that, a pattern can't be believed in any round
+    useful = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_SEEDS).select("pattern")
     edges = materialise(edges.join(useful, "pattern"), purpose="pattern-graph")
     belief = edges.withColumn("belief", F.col("seed").cast("double"))
+
+    def scored(belief: DataFrame) -> DataFrame:
+        known = F.count_if(F.col("belief") > 0)
+        return belief.groupBy("pattern").agg(F.when(known >= LEAST_SEEDS, F.avg("belief")).otherwise(0.0).alias("score"))
+
     for _ in range(rounds):
-        patterns = belief.groupBy("pattern").agg(F.avg("belief").alias("score"))
-        instances = edges.join(patterns, "pattern").groupBy("instance").agg(F.max("score").alias("best"))
+        instances = edges.join(scored(belief), "pattern").groupBy("instance").agg(F.max("score").alias("best"))
         believed = F.greatest(F.col("seed").cast("double"), F.when(F.col("best") >= confident, F.col("best")).otherwise(0.0))
         belief = materialise(edges.join(instances, "instance").select("pattern", "instance", "seed", believed.alias("belief")), purpose="beliefs")
-    return belief.groupBy("pattern").agg(F.avg("belief").alias("score")).where(F.col("score") >= confident).select("pattern")
+    return scored(belief).where(F.col("score") >= confident).select("pattern")
 
 
 def find_personal_data(df: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

@@ -92,6 +92,13 @@ def test_entities_of_several_words_or_without_digits_are_seeds(spark):
     assert {i: m for i, m in more.items() if m} == {40: ["ZX-4471"], 41: ["QY-12"]}
 
 
+def test_identifiers_found_by_one_pattern_support_the_next(spark):
+    texts = [f"please contact agent +1555000{i:04d} today" for i in range(100)]  # made up
+    texts += [f"please {words} ZX-{i} today" for words in ("contact agent", "badge number") for i in range(9)] + ["please badge number ZX-77 today"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"] for r in personal_data.find_personal_data(df).collect() if r["more"]} == set(range(100, 119))
+
+
 def test_toxicity_learns_from_labels(spark):
     texts = [(i, "calm words about rivers " * 3 + ("awful insult" if i % 4 == 0 else "and hills")) for i in range(400)]
     labels = [(i, int(i % 4 == 0)) for i in range(400)] + [(1, None), (None, 1)]
