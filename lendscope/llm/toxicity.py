@@ -3,7 +3,8 @@
 A text is the set of its words and of their beginnings, hashed. Each term has
 a weight and a short vector; a pair of terms adds the product of their
 vectors, so an insult next to the mention of a group can count for more than
-either does alone. The machine is fitted on a bounded sample of the labelled
+either does alone. Every term of a few texts takes part; a penalty on the
+weights keeps those that tell nothing at zero. The machine is fitted on a bounded sample of the labelled
 documents and scores every text as a whole.
 """
 
@@ -20,13 +21,12 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import DoubleType
 
 from lendscope.llm.batches import small_batches
-from lendscope.session import materialise
 
 MAX_TRAINING_ROWS = 12_000  # labelled documents to fit on, whatever the input's size
 FACTORS = 4
-EPOCHS = 12
+EPOCHS = 8
 LEAST_TEXTS = 4  # a term found in fewer training texts is not learned
-LEAST_DEVIATION = 4.0  # nor one whose share of toxic texts is within so many standard deviations of the mean
+LEAST_PULL = 20.0  # summed gradient below which a term's own weight stays zero
 BEGINNINGS = (3, 4, 5, 6)
 REMEMBERED_WORDS = 100_000  # per Python worker; forgetting costs time, never results
 _WORD = re.compile(r"[^\W\d_]+")
@@ -50,12 +50,12 @@ class FactorizationMachine:
         self.terms = terms  # sorted
         self.bias = 0.0
         self.weights = np.zeros(len(terms), dtype=np.float32)
-        self.factors = rng.normal(0, 0.02, (len(terms), FACTORS)).astype(np.float32)
+        self.factors = rng.normal(0, 0.01, (len(terms), FACTORS)).astype(np.float32)
         self.known: dict[str, tuple[int, ...]] = {}
 
     @classmethod
     def fit(cls, terms: np.ndarray, texts: list[np.ndarray], labels: np.ndarray, seed: int = 3) -> FactorizationMachine:
-        """Fit by AdaGrad on the logistic loss; ``texts`` are hashed terms, all of them in ``terms``, ``labels`` 0 or 1."""
+        """Fit on the logistic loss, weights by FTRL-proximal and factors by AdaGrad; ``texts`` are hashed terms, all of them in ``terms``, ``labels`` 0 or 1."""
         model = cls(np.sort(terms), seed)
         rows = [np.searchsorted(model.terms, t) for t in texts]
         share = labels.mean() if len(labels) else 0.0
@@ -63,27 +63,37 @@ class FactorizationMachine:
         if not len(model.terms) or share in (0.0, 1.0):
             return model
         rng = np.random.default_rng(seed)
-        past_w, past_f, past_b = np.full(len(model.terms), 1e-2), np.full(model.factors.shape, 1e-2), 1e-2
-        for _ in range(EPOCHS):
+        past_w, pull = np.zeros(len(model.terms)), np.zeros(len(model.terms))
+        # factors start slowly: a text has hundreds of terms, and small steps of all add up in its pairs
+        past_f, past_b = np.full(model.factors.shape, 1e4), 1e-2
+        number = np.zeros(len(model.terms), dtype=np.int64)
+        for epoch in range(EPOCHS):
             for batch in np.array_split(rng.permutation(len(rows)), max(1, len(rows) // 64)):
                 own = [rows[i] for i in batch]
                 at, text = np.concatenate(own), np.repeat(np.arange(len(own)), [len(x) for x in own])
                 v = model.factors[at]
-                total = np.zeros((len(own), FACTORS))
-                np.add.at(total, text, v)
+                total = np.stack([np.bincount(text, v[:, k], len(own)) for k in range(FACTORS)], 1)
                 pairs = (total**2).sum(1) - np.bincount(text, (v**2).sum(1), len(own))
                 z = model.bias + np.bincount(text, model.weights[at], len(own)) + pairs / 2
                 error = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels[batch]
-                used, place = np.unique(at, return_inverse=True)
-                grad_w = np.bincount(place, error[text]) + 1e-3 * model.weights[used]
-                grad_f = np.stack([np.bincount(place, error[text] * (total[text, k] - v[:, k])) for k in range(FACTORS)], 1)
-                grad_f += 1e-2 * model.factors[used]
+                used = np.flatnonzero(np.bincount(at, minlength=len(model.terms)))
+                number[used] = np.arange(len(used))
+                place = number[at]
+                grad_w = np.bincount(place, error[text])
+                before = np.sqrt(past_w[used])
                 past_w[used] += grad_w**2
-                past_f[used] += grad_f**2
+                after = np.sqrt(past_w[used])
+                pull[used] += grad_w - (after - before) / 0.3 * model.weights[used]
+                over = np.maximum(np.abs(pull[used]) - LEAST_PULL, 0)
+                model.weights[used] = -np.sign(pull[used]) * over * 0.3 / (1 + after)
                 past_b += error.sum() ** 2
-                model.weights[used] -= (0.1 * grad_w / np.sqrt(past_w[used])).astype(np.float32)
-                model.factors[used] -= (0.02 * grad_f / np.sqrt(past_f[used])).astype(np.float32)
                 model.bias -= 0.1 * error.sum() / past_b**0.5
+                if not epoch:  # pairs explain what single terms leave open
+                    continue
+                grad_f = np.stack([np.bincount(place, error[text] * (total[text, k] - v[:, k])) for k in range(FACTORS)], 1)
+                grad_f += 1e-2 * model.factors[used]
+                past_f[used] += grad_f**2
+                model.factors[used] -= (0.1 * grad_f / np.sqrt(past_f[used])).astype(np.float32)
         return model
 
     def _places(self, word: str) -> tuple[int, ...]:
@@ -111,6 +121,13 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
+def _only(texts: list[np.ndarray], terms: np.ndarray) -> list[np.ndarray]:
+    """Each text's terms that are in ``terms``, which are sorted."""
+    if not len(terms):
+        return [t[:0] for t in texts]
+    return [t[terms[np.minimum(np.searchsorted(terms, t), len(terms) - 1)] == t] for t in texts]
+
+
 def fit_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> FactorizationMachine:
     """Fit on at most ``max_rows`` labelled documents that aren't held out, drawn by a hash of their id.
 
@@ -121,26 +138,17 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINI
     one_each = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = one_each.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
 
-    @arrow_udf("array<long>")
+    @arrow_udf("array<int>")
     def hashed(texts: pa.Array) -> pa.Array:
-        return pa.array([text_terms(t.as_py()).astype(np.int64) for t in texts], pa.list_(pa.int64()))
+        return pa.array([text_terms(t.as_py()).view(np.int32) for t in texts], pa.list_(pa.int32()))
 
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "toxic", hashed("text").alias("terms"))
-    texts = materialise(texts, purpose="training-terms")
-    labelled = [(r["doc_id"], float(r["toxic"])) for r in texts.select("doc_id", "toxic").distinct().orderBy("doc_id").collect()]
-    share = sum(toxic for _, toxic in labelled) / max(1, len(labelled))
-    found = texts.select("doc_id", "toxic", F.explode("terms").alias("term")).distinct()
-    n, spread = F.count(F.lit(1)), (share * (1 - share)) ** 0.5
-    telling = found.groupBy("term").agg(n.alias("n"), F.sum("toxic").alias("toxic")).where(
-        (F.col("n") >= LEAST_TEXTS) & (F.abs(F.col("toxic") - share * F.col("n")) >= LEAST_DEVIATION * spread * F.sqrt("n")) & F.lit(spread > 0)
-    )
-    # a few terms of at most max_rows texts
-    pairs = found.join(telling.select("term"), "term").select("doc_id", "term").toArrow()
-    ids, terms = pairs["doc_id"].to_numpy(), pairs["term"].to_numpy().astype(np.uint32)
-    order = np.lexsort((terms, ids))
-    ids, terms = ids[order], terms[order]
-    own = [terms[np.searchsorted(ids, i) : np.searchsorted(ids, i, "right")] for i, _ in labelled]
-    return FactorizationMachine.fit(np.unique(terms), own, np.array([toxic for _, toxic in labelled]))
+    one_each = texts.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"), F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
+    rows = one_each.orderBy("doc_id").toArrow()  # at most max_rows texts
+    own = [t.values.to_numpy().view(np.uint32) for column in rows["terms"].chunks for t in column]
+    terms, found = np.unique(np.concatenate([np.zeros(0, np.uint32), *own]), return_counts=True)
+    terms = terms[found >= LEAST_TEXTS]
+    return FactorizationMachine.fit(terms, _only(own, terms), rows["toxic"].to_numpy())
 
 
 def scorer(spark: SparkSession, model: FactorizationMachine):

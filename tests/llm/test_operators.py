@@ -106,6 +106,16 @@ def test_toxicity_learns_from_labels(spark):
     assert {r["doc_id"] % 4 for r in toxicity.without_toxic(df, marked).collect()} == {1, 2, 3}
 
 
+def test_terms_that_tell_only_together_are_learned(spark):
+    # made up: "rude" and "folk" are harmless alone; neither is much more frequent in toxic texts than others
+    kinds = ["rude folk"] * 40 + ["folk"] * 200 + ["rude"] * 200 + ["awful"] * 200 + ["calm"] * 1760
+    texts = [(i, f"{kind} words about rivers") for i, kind in enumerate(kinds)]
+    labels = [(i, int(i < 40 or 440 <= i < 640)) for i in range(2400)]
+    model = toxicity.fit_on_labels(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    both, *alone = (model.score(f"{w} words about rivers") for w in ("rude folk", "rude", "folk"))
+    assert both > 2 * max(alone)
+
+
 def test_templates_need_their_mandatory_words():
     n, named, matched = licenses.scan("Licensed under the Apache License, Version 2.0. Not the MIT licence.")
     assert (n, named, [m[0] for m in matched]) == (12, [("apache", 3)], ["apache-2.0"])
