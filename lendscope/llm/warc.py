@@ -83,6 +83,8 @@ def _plain_records(file: io.BufferedReader, wanted: Callable[[dict], bool]) -> I
     while line := file.readline():
         if not line.strip():
             continue
+        if not line.startswith(b"WARC/"):
+            raise ValueError(f"no record begins before byte {file.tell()}")
         head = [line]
         while (line := file.readline()).strip():
             head.append(line)
