@@ -1,4 +1,4 @@
-"""The loan book over time: balance roll-forward, graduation life table and integrity checks.
+"""The loan book over time: roll-forward, life table, roll rates, past views, totals and integrity checks.
 
 All of them take the current panel, which is partitioned by loan, so their
 per-loan windows and the join with the loan table need no further shuffle of it.
@@ -6,7 +6,10 @@ per-loan windows and the join with the loan table need no further shuffle of it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.operators.clean import filled_balance
@@ -56,6 +59,109 @@ def graduation_life_table(panel: DataFrame) -> DataFrame:
     return by_age.withColumn("hazard", rate).withColumn("survival", F.product(1.0 - F.col("hazard")).over(so_far))
 
 
+STATES = ("current", "late", "graduated", "closed")
+LEAVING = ("current", "late")  # the other two are final
+
+
+def roll_rates(panel: DataFrame, by: Sequence[str] = ("scenario_name", "product"), months: int = 12) -> DataFrame:
+    """How often loans move between states from one month to the next, and where that leads in ``months``.
+
+    Eight rows per group, from current or late to each state. ``rate_<months>m`` applies
+    the monthly rates again and again, graduated and closed loans staying where they
+    are. A state that no loan was seen to leave keeps its loans.
+    """
+    w = loan_window()
+    state = (
+        F.when(F.col("graduated_this_month") == 1, "graduated").when(F.col("closed_this_month") == 1, "closed").when(F.col("dpd30") == 1, "late").otherwise("current")
+    )
+    rows = panel.withColumn("__state", state)
+    rows = rows.withColumn("__next", F.when(F.lead("month_asof").over(w) == F.col("month_asof") + 1, F.lead("__state").over(w)))
+    moves = [(a, b) for a in LEAVING for b in STATES]
+    counts = rows.groupBy(*by).agg(*[F.count_if((F.col("__state") == a) & (F.col("__next") == b)).alias(f"__{a}_{b}") for a, b in moves])
+
+    def monthly(a: str, b: str) -> Column:
+        left = sum((F.col(f"__{a}_{s}") for s in STATES), F.lit(0))
+        return F.when(left > 0, F.col(f"__{a}_{b}") / left).otherwise(float(a == b))
+
+    def onward(share: Column, _) -> Column:
+        arriving = {b: sum((share[a] * F.col(f"__rate_{a}_{b}") for a in LEAVING), F.lit(0.0)) for b in STATES}
+        return F.struct(*[(arriving[b] if b in LEAVING else share[b] + arriving[b]).alias(b) for b in STATES])
+
+    rated = counts.withColumns({f"__rate_{a}_{b}": monthly(a, b) for a, b in moves})
+    later = {a: F.aggregate(F.sequence(F.lit(1), F.lit(months)), F.struct(*[F.lit(float(a == s)).alias(s) for s in STATES]), onward) for a in LEAVING}
+    later = rated.withColumns({f"__later_{a}": shares for a, shares in later.items()})
+    lines = [
+        F.struct(
+            F.lit(a).alias("from_state"),
+            F.lit(b).alias("to_state"),
+            F.col(f"__{a}_{b}").alias("n_transitions"),
+            F.col(f"__rate_{a}_{b}").alias("monthly_rate"),
+            F.col(f"__later_{a}")[b].alias(f"rate_{months}m"),
+        )
+        for a, b in moves
+    ]
+    return later.select(*by, F.inline(F.array(*lines)))
+
+
+def book_as_known(versions: DataFrame) -> DataFrame:
+    """Loans, balance and graduations of every month as known at the start of each calendar quarter.
+
+    ``versions`` holds every row as it arrived. A version is in force from the
+    first quarter that starts after its arrival until the first that starts after
+    the next version's, so each is read once, whatever the number of quarters: it
+    adds to the first date's change and takes off the second's. Copies of a
+    version are never in force. Months without rows known at a date have none there.
+    """
+
+    def quarter_after(c) -> Column:
+        return F.add_months(F.date_trunc("quarter", c), 3)
+
+    newer = F.lead("loaded_at").over(Window.partitionBy("loan_id", "month_asof").orderBy("loaded_at"))
+    money = F.coalesce(F.col("balance"), F.lit(0.0)).cast("decimal(28,9)")  # taken off again exactly
+    dated = versions.select(
+        "scenario_name", "month_asof", money.alias("balance"), "graduated_this_month", quarter_after("loaded_at").alias("since"), quarter_after(newer).alias("until")
+    ).where("until is null or since < until")
+    both = F.array(F.struct(F.col("since").alias("known_at"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("known_at"), F.lit(-1).alias("sign")))
+    changes = dated.select("*", F.inline(both)).where("known_at is not null").groupBy("known_at", "scenario_name", "month_asof").agg(
+        F.sum("sign").alias("n_loans"),
+        F.sum(F.when(F.col("sign") > 0, F.col("balance")).otherwise(-F.col("balance"))).alias("balance"),
+        F.sum(F.col("sign") * F.col("graduated_this_month")).alias("n_graduated"),
+    )
+    # from here on a few rows for each month and quarter
+    group = Window.partitionBy("scenario_name", "month_asof").orderBy("known_at")
+    known = changes.select(
+        "scenario_name",
+        "month_asof",
+        *[F.sum(c).over(group).alias(c) for c in ("n_loans", "balance", "n_graduated")],
+        "known_at",
+        F.coalesce(F.add_months(F.lead("known_at").over(group), -3), F.max("known_at").over(Window.partitionBy())).alias("until"),
+    )
+    quarters = F.sequence("known_at", "until", F.expr("interval 3 months"))
+    return known.where("n_loans > 0").select(
+        F.explode(quarters).alias("known_at"), "scenario_name", "month_asof", "n_loans", F.col("balance").cast("double").alias("balance"), "n_graduated"
+    )
+
+
+BOOK_LEVELS = ("scenario_name", "product", "introducer", "origination_month")
+
+
+def book_totals(book: DataFrame, levels: Sequence[str] = BOOK_LEVELS) -> DataFrame:
+    """Monthly loans, balance and late loans for every combination of ``levels``, grand total included.
+
+    ``level`` names the columns that a row is broken down by; the others are null
+    there, while a null in a column that ``level`` names is a group of its own.
+    Rows are added up once at the finest level, and all others from those sums.
+    """
+    levels = list(levels)
+    finest = book.groupBy("month_asof", *levels).agg(F.count(F.lit(1)).alias("n_loans"), F.sum("balance").alias("balance"), F.sum("dpd30").alias("n_late"))
+    sets = [["month_asof", *chosen] for k in range(len(levels) + 1) for chosen in combinations(levels, k)]
+    named = F.concat_ws("+", *[F.when(F.grouping(c) == 0, c) for c in levels])
+    totals = finest.groupingSets(sets, "month_asof", *levels).agg(
+        named.alias("level"), F.sum("n_loans").alias("n_loans"), F.coalesce(F.sum("balance"), F.lit(0.0)).alias("balance"), F.sum("n_late").alias("n_late")
+    )
+    return totals.select("month_asof", F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"), *levels, "n_loans", "balance", "n_late")
+
+
 PANEL_RULES = ("loan_unknown", "borrower_unknown", "terms_differ", "month_mismatch", "month_gap", "row_after_exit")
 LOAN_RULES = ("loan_without_panel", "scenario_changes")
 _TERMS = ("customer_id", "product", "term_months", "apr", "origination_month")

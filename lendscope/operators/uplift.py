@@ -7,7 +7,7 @@ predictions ``mu0_retention`` / ``mu1_retention``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.exprs import clip
@@ -85,3 +85,59 @@ def auuc(curve: DataFrame, df: DataFrame, ite: str = "ite_retention_12m") -> Dat
     base = df.groupBy("scenario_name").agg(F.count(F.lit(1)).alias("n_rows"), F.avg(ite).alias("baseline_mean_ite"))
     area = curve.groupBy("scenario_name").agg(F.avg("diff").alias("AUUC_like"))
     return area.join(base, "scenario_name").select("scenario_name", "AUUC_like", "n_rows", "baseline_mean_ite")
+
+
+SCORE_UNITS = 10**9  # scores are compared to nine decimals
+CALIPER = 0.001
+
+
+def matched_effect(
+    df: DataFrame, score: str = "propensity", treated: str = "treated", outcome: str = "retained_within_h", caliper: float = CALIPER
+) -> DataFrame:
+    """Mean outcome of treated loans minus that of the untreated loans nearest in ``score``, per scenario.
+
+    All untreated loans at the smallest distance count equally and as often as
+    needed. Treated loans with none within ``caliper`` are counted as unmatched.
+
+    Loans are first counted by score, then the nearest scores are looked up in
+    cells as wide as the caliper, each with the untreated scores of its two
+    neighbours. A cell holds a bounded number of distinct scores however many
+    loans there are, and no treated loan is paired with more than two scores.
+    """
+    width = round(caliper * SCORE_UNITS)
+    y, one = F.col(outcome).cast("double"), F.lit(1)
+    is_treated = F.col(treated) == 1
+    by_score = df.groupBy("scenario_name", F.round(F.col(score) * SCORE_UNITS).cast("long").alias("at")).agg(
+        F.count(F.when(is_treated, one)).alias("n"),
+        F.sum(F.when(is_treated, y)).alias("y"),
+        F.count(F.when(~is_treated, one)).alias("n0"),
+        F.sum(F.when(~is_treated, y)).alias("y0"),
+    )
+    shifted = by_score.withColumn("shift", F.explode(F.array(*map(F.lit, (-1, 0, 1))))).where("shift = 0 or n0 > 0")
+    own = F.col("shift") == 0
+    cells = shifted.withColumns({"cell": F.floor(F.col("at") / width) + F.col("shift"), "n": F.when(own, F.col("n")).otherwise(0)})
+    order = Window.partitionBy("scenario_name", "cell").orderBy("at")
+    untreated = F.when(F.col("n0") > 0, F.struct("at", "n0", "y0"))
+    near = cells.select(
+        "scenario_name", "at", "n", "y",
+        F.last(untreated, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("below"),
+        F.first(untreated, ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing)).alias("above"),
+    ).where("n > 0")
+    down, up = F.col("at") - F.col("below.at"), F.col("above.at") - F.col("at")
+    nearest = F.least(down, up)  # nulls are passed over
+    lower, upper = F.coalesce(down == nearest, F.lit(False)), F.coalesce((up == nearest) & (up > 0), F.lit(False))
+    n0 = F.when(lower, F.col("below.n0")).otherwise(0) + F.when(upper, F.col("above.n0")).otherwise(0)
+    y0 = F.when(lower, F.col("below.y0")).otherwise(0.0) + F.when(upper, F.col("above.y0")).otherwise(0.0)
+    matched = F.coalesce(nearest <= width, F.lit(False))
+    sums = near.groupBy("scenario_name").agg(
+        F.sum(F.when(matched, F.col("n")).otherwise(0)).alias("n_matched"),
+        F.sum(F.when(matched, 0).otherwise(F.col("n"))).alias("n_unmatched"),
+        F.sum(F.when(matched, F.col("y") - F.col("n") * F.try_divide(y0, n0))).alias("gain"),
+    )
+    scenarios = df.select(F.col("scenario_name").alias("s")).distinct()
+    return scenarios.join(sums, F.col("s").eqNullSafe(F.col("scenario_name")), "left").select(
+        F.col("s").alias("scenario_name"),
+        F.coalesce("n_matched", F.lit(0)).cast("long").alias("n_matched"),
+        F.coalesce("n_unmatched", F.lit(0)).cast("long").alias("n_unmatched"),
+        F.try_divide("gain", "n_matched").alias("matched_effect"),
+    )

@@ -1,12 +1,14 @@
-"""Jobs on the loan book over time: roll-forward, graduation life table, integrity before a retention run."""
+"""Jobs on the loan book over time: roll-forward, life table, roll rates, past views, totals, integrity before a retention run."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendscope.operators import book
+from lendscope.operators.clean import standardise_introducer
 from lendscope.operators.panel import current_panel
-from lendscope.plans.cleaning import PANEL_SQL
+from lendscope.plans.cleaning import PANEL_SQL, standardise_sql
 from lendscope.session import new_work_dir
 from lendscope.sources.tables import read_table
 
@@ -23,6 +25,22 @@ def graduations_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return book.graduation_life_table(_panel(spark, data_dir))
 
 
+def loans_rolled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly moves between current, late, graduated and closed, and where loans stand a year on."""
+    return book.roll_rates(_panel(spark, data_dir))
+
+
+def book_at_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's book as it was known when each quarter began, to see what late and restated rows changed."""
+    return book.book_as_known(read_table(spark, data_dir, "loan_months"))
+
+
+def totals_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals of running loans at every level of scenario, product, introducer and vintage."""
+    running = _panel(spark, data_dir).where("graduated_this_month = 0 and closed_this_month = 0")
+    return book.book_totals(running.withColumn("introducer", standardise_introducer("introducer")))
+
+
 def panel_checked(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the keys that break a rule between panel, loans and borrowers, and count them per rule."""
     out_dir = out_dir or new_work_dir(spark, "panel-integrity")
@@ -77,3 +95,59 @@ UNION ALL SELECT 'loan_without_panel', count(*) FROM loans WHERE loan_id NOT IN
 UNION ALL SELECT 'scenario_changes', count(*)
   FROM (SELECT loan_id FROM panel GROUP BY loan_id HAVING count(DISTINCT scenario_name) > 1)
 """
+
+LOANS_ROLLED_SQL = f"""WITH RECURSIVE {PANEL_SQL}
+, st AS (
+  SELECT scenario_name, product, loan_id, month_asof,
+         CASE WHEN graduated_this_month = 1 THEN 'graduated' WHEN closed_this_month = 1 THEN 'closed'
+              WHEN dpd30 = 1 THEN 'late' ELSE 'current' END AS s
+  FROM panel),
+mv AS (
+  SELECT a.scenario_name, a.product, a.s AS f, b.s AS t, count(*) AS n
+  FROM st a JOIN st b ON a.loan_id = b.loan_id AND b.month_asof = a.month_asof + 1 WHERE a.s IN ('current', 'late') GROUP BY ALL),
+grid AS (
+  SELECT * FROM (SELECT DISTINCT scenario_name, product FROM panel), (VALUES ('current'), ('late')) x(f),
+                (VALUES ('current'), ('late'), ('graduated'), ('closed')) y(t)),
+rt AS (
+  SELECT g.*, coalesce(n, 0) AS n, sum(coalesce(n, 0)) OVER (PARTITION BY g.scenario_name, g.product, g.f) AS tot
+  FROM grid g LEFT JOIN mv USING (scenario_name, product, f, t)),
+m AS (SELECT scenario_name, product, f, t, n, CASE WHEN tot > 0 THEN n / tot ELSE (f = t)::INT::DOUBLE END AS r FROM rt),
+ends AS (
+  SELECT scenario_name, product, f, t, r FROM m
+  UNION ALL SELECT DISTINCT scenario_name, product, x, x, 1e0 FROM m, (VALUES ('graduated'), ('closed')) v(x)),
+walk AS (
+  SELECT scenario_name, product, f, t, r, 1 AS k FROM ends
+  UNION ALL
+  SELECT scenario_name, product, f, t, sum(r), any_value(k) FROM (
+    SELECT w.scenario_name, w.product, w.f, e.t, w.r * e.r AS r, w.k + 1 AS k
+    FROM walk w JOIN ends e ON w.scenario_name = e.scenario_name AND w.product = e.product AND w.t = e.f WHERE w.k < 12)
+  GROUP BY scenario_name, product, f, t)
+SELECT m.scenario_name, m.product, m.f AS from_state, m.t AS to_state, m.n::BIGINT AS n_transitions, m.r AS monthly_rate,
+       coalesce(w.r, 0) AS rate_12m
+FROM m LEFT JOIN walk w ON w.k = 12 AND m.scenario_name = w.scenario_name AND m.product = w.product AND m.f = w.f AND m.t = w.t
+"""
+
+BOOK_AT_QUARTERS_SQL = """WITH span AS (
+  SELECT date_trunc('quarter', min(loaded_at)) + INTERVAL 3 MONTH AS lo, date_trunc('quarter', max(loaded_at)) + INTERVAL 3 MONTH AS hi
+  FROM loan_months),
+dates AS (SELECT unnest(generate_series(lo::TIMESTAMP, hi::TIMESTAMP, INTERVAL 3 MONTH)) AS d FROM span),
+known AS (
+  SELECT d, l.* FROM dates JOIN loan_months l ON l.loaded_at < d
+  QUALIFY row_number() OVER (PARTITION BY d, loan_id, month_asof ORDER BY loaded_at DESC) = 1)
+SELECT d::DATE AS known_at, scenario_name, month_asof, count(*) AS n_loans, coalesce(sum(balance), 0e0) AS balance,
+       sum(graduated_this_month)::BIGINT AS n_graduated
+FROM known GROUP BY ALL
+"""
+
+TOTALS_BY_LEVEL_SQL = f"""WITH {PANEL_SQL}
+, r AS (
+  SELECT month_asof, scenario_name, product, {standardise_sql('introducer')} AS introducer, origination_month, balance, dpd30
+  FROM panel WHERE graduated_this_month = 0 AND closed_this_month = 0)
+SELECT month_asof,
+       coalesce(nullif(concat_ws('+', CASE WHEN grouping(scenario_name) = 0 THEN 'scenario_name' END,
+         CASE WHEN grouping(product) = 0 THEN 'product' END, CASE WHEN grouping(introducer) = 0 THEN 'introducer' END,
+         CASE WHEN grouping(origination_month) = 0 THEN 'origination_month' END), ''), 'all') AS level,
+       scenario_name, product, introducer, origination_month, count(*) AS n_loans, coalesce(sum(balance), 0e0) AS balance,
+       sum(dpd30)::BIGINT AS n_late
+FROM r GROUP BY month_asof, CUBE (scenario_name, product, introducer, origination_month)
+"""

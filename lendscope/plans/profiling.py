@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lendscope.operators import profile
+from lendscope.operators import batch_profile, profile
+from lendscope.session import new_work_dir
 from lendscope.sources.tables import SCHEMAS, read_table
 
 RETENTION_INPUTS = ("borrowers", "loans", "loan_months")
@@ -26,6 +28,18 @@ def inputs_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_rollup(inputs_profile(spark, data_dir))
 
 
+def profiles_by_quarter(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The raw panel's profile after each quarter's arrivals, added up from one stored profile a quarter.
+
+    With ``store_dir`` the stored profiles are kept there, and a later run only needs the
+    panel rows of new quarters; quarters that it holds again are replaced.
+    """
+    store_dir = store_dir or new_work_dir(spark, "batch-profiles")
+    quarter = F.concat(F.year("loaded_at"), F.lit("-Q"), F.quarter("loaded_at"))
+    batch_profile.store_profiles(read_table(spark, data_dir, "loan_months").withColumn("batch", quarter), "batch", store_dir)
+    return batch_profile.running_profiles(batch_profile.read_profiles(spark, store_dir))
+
+
 _NUMERIC_SQL_TYPES = {"int", "bigint", "double"}
 
 
