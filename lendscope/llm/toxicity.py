@@ -54,10 +54,13 @@ class FactorizationMachine:
         self.known: dict[str, tuple[int, ...]] = {}
 
     @classmethod
-    def fit(cls, terms: np.ndarray, texts: list[np.ndarray], labels: np.ndarray, seed: int = 3) -> FactorizationMachine:
-        """Fit on the logistic loss, weights by FTRL-proximal and factors by AdaGrad; ``texts`` are hashed terms, all of them in ``terms``, ``labels`` 0 or 1."""
-        model = cls(np.sort(terms), seed)
-        rows = [np.searchsorted(model.terms, t) for t in texts]
+    def fit(cls, terms: np.ndarray, places: np.ndarray, ends: np.ndarray, labels: np.ndarray, seed: int = 3) -> FactorizationMachine:
+        """Fit on the logistic loss, weights by FTRL-proximal and factors by AdaGrad.
+
+        ``terms`` are sorted; text i, labelled 0 or 1, has those at ``places[ends[i - 1]:ends[i]]``.
+        """
+        model = cls(terms, seed)
+        rows = np.split(places, ends[:-1]) if len(ends) else []
         share = labels.mean() if len(labels) else 0.0
         model.bias = float(np.log((share + 0.01) / (1.01 - share)))
         if not len(model.terms) or share in (0.0, 1.0):
@@ -121,11 +124,27 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
-def _only(texts: list[np.ndarray], terms: np.ndarray) -> list[np.ndarray]:
-    """Each text's terms that are in ``terms``, which are sorted."""
-    if not len(terms):
-        return [t[:0] for t in texts]
-    return [t[terms[np.minimum(np.searchsorted(terms, t), len(terms) - 1)] == t] for t in texts]
+def _learnable(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted terms of several texts, their places in each text, and where texts end among these.
+
+    ``hashes`` holds the terms of all texts, one text after the other, and is overwritten.
+    """
+    ordered = np.sort(hashes)
+    first = np.flatnonzero(np.concatenate([ordered[:1] == ordered[:1], ordered[1:] != ordered[:-1]]))
+    terms = ordered[first[np.diff(first, append=len(ordered)) >= LEAST_TEXTS]]
+    del ordered, first
+    ends, kept = np.zeros(len(sizes), dtype=np.int64), 0
+    places = hashes.view(np.int32)
+    for i, stop in enumerate(np.cumsum(sizes)):
+        own = hashes[stop - sizes[i] : stop]
+        at = np.searchsorted(terms, own)
+        known = at < len(terms)
+        known[known] = terms[at[known]] == own[known]
+        at = at[known]
+        places[kept : kept + len(at)] = at  # never beyond what has been read
+        kept += len(at)
+        ends[i] = kept
+    return terms, places[:kept], ends
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> FactorizationMachine:
@@ -145,10 +164,12 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINI
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "toxic", hashed("text").alias("terms"))
     one_each = texts.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"), F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
     rows = one_each.orderBy("doc_id").toArrow()  # at most max_rows texts
-    own = [t.values.to_numpy().view(np.uint32) for column in rows["terms"].chunks for t in column]
-    terms, found = np.unique(np.concatenate([np.zeros(0, np.uint32), *own]), return_counts=True)
-    terms = terms[found >= LEAST_TEXTS]
-    return FactorizationMachine.fit(terms, _only(own, terms), rows["toxic"].to_numpy())
+    labelled = rows["toxic"].to_numpy()
+    sizes = np.concatenate([np.zeros(0, np.int64), *[c.value_lengths().to_numpy() for c in rows["terms"].chunks]]).astype(np.int64)
+    hashes = np.concatenate([np.zeros(0, np.uint32), *[c.flatten().to_numpy().view(np.uint32) for c in rows["terms"].chunks]])
+    del rows
+    pa.default_memory_pool().release_unused()
+    return FactorizationMachine.fit(*_learnable(hashes, sizes), labelled)
 
 
 def scorer(spark: SparkSession, model: FactorizationMachine):
