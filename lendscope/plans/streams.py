@@ -1,8 +1,7 @@
 """Panel maintenance jobs: upsert backfill of arrivals, its change log, and staged-table round trip.
 
-``panel_upserted`` replays the loan-month arrivals in loading order, one
-calendar quarter of ``loaded_at`` per batch, through the same upsert the stream
-uses, and returns the current panel; ``panel_changes`` returns what each batch
+``panel_upserted`` merges the loan-month arrivals, one batch per calendar
+quarter of ``loaded_at``, through the same upsert the stream uses, and returns the current panel; ``panel_changes`` returns what each batch
 changed. ``stage_roundtrip`` writes the raw panel by stage and scenario,
 rewrites one scenario, and reads the stage back.
 """
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.session import new_work_dir
-from lendscope.sources.current import change_log, merge_batch, read_current
+from lendscope.sources.current import change_log, merge_batches, read_current
 from lendscope.sources.stage import read_stage_table, write_stage_table
 from lendscope.sources.tables import SCHEMAS, read_table
 
@@ -24,34 +23,24 @@ UPSERT_COLUMNS = (
 ROUNDTRIP_COLUMNS = ("scenario_name", "loan_id", "month_asof", "balance", "introducer", "loaded_at")
 
 
-def upsert_arrivals(spark: SparkSession, arrivals: DataFrame, panel_path: str) -> list[str]:
-    """Merge ``arrivals`` into the current panel one quarterly refresh at a time, oldest first.
-
-    The quarters are a handful of values; each batch is a pushed-down range
-    filter on ``loaded_at``. Returns the batches' names, such as 2024-Q3.
-    """
-    quarters = sorted(r[0] for r in arrivals.select(F.date_trunc("quarter", "loaded_at").cast("date")).distinct().collect())
-    names = []
-    for start in quarters:
-        lo = F.lit(start).cast("timestamp")
-        hi = F.add_months(F.lit(start), 3).cast("timestamp")
-        names.append(f"{start.year}-Q{(start.month + 2) // 3}")
-        merge_batch(arrivals.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi)), panel_path, names[-1])
-    return names
+def upsert_arrivals(arrivals: DataFrame, panel_path: str) -> None:
+    """Merge ``arrivals`` into the current panel, each calendar quarter as a batch with a name such as 2024-Q3."""
+    quarter = F.concat(F.year("loaded_at"), F.lit("-Q"), F.quarter("loaded_at"))
+    merge_batches(arrivals.withColumn("batch", quarter), panel_path)
 
 
 def panel_upserted(spark: SparkSession, data_dir: str, panel_path: str | None = None) -> DataFrame:
     """The current panel built by upserting every arrival batch of ``loan_months``."""
     panel_path = panel_path or new_work_dir(spark, "current-panel")
-    upsert_arrivals(spark, read_table(spark, data_dir, "loan_months"), panel_path)
+    upsert_arrivals(read_table(spark, data_dir, "loan_months"), panel_path)
     return read_current(spark, panel_path, SCHEMAS["loan_months"]).select(*UPSERT_COLUMNS)
 
 
 def panel_changes(spark: SparkSession, data_dir: str, panel_path: str | None = None) -> DataFrame:
     """Merge every arrival batch, then write what each one changed beside the panel and return it."""
     panel_path = panel_path or new_work_dir(spark, "current-panel")
-    upsert_arrivals(spark, read_table(spark, data_dir, "loan_months"), panel_path)
-    log = f"{panel_path.rstrip('/')}/change_log"
+    upsert_arrivals(read_table(spark, data_dir, "loan_months"), panel_path)
+    log = f"{panel_path.rstrip('/')}-changes"
     change_log(spark, panel_path, SCHEMAS["loan_months"]).write.mode("overwrite").parquet(log)
     return spark.read.parquet(log)
 

@@ -1,127 +1,55 @@
 """The current panel, kept by upsert: one row per loan-month, the latest version wins.
 
-Batches are appended, never merged in place. A table is a folder holding
-
-- ``batches/batch=<name>/attempt=<id>``: the rows of each batch as they arrived;
-- ``compacted/<number>-<id>``: now and then, the newest versions of all batches so
-  far (``rows``), and the names of those batches (``covers``), written last.
-
-A reader takes the newest finished compaction and the batches it doesn't cover,
-and keeps the version with the greatest ``loaded_at`` per loan-month. A few late
-rows of old months so cost what they weigh. Nothing stored is ever replaced or
-removed: a write that stops half-way leaves a folder without its success marker,
-which readers pass over and the repeated batch writes anew beside it. Batches
-already stored are not stored again, so repeating one changes nothing. Removing
-compactions and batches that are no longer wanted is left to the folder's owner.
+Arrivals are kept as they came, as Parquet partitioned by batch. Writing a batch
+replaces what is stored under its name and nothing else, so repeating one, after a
+stop half-way too, changes nothing. Readers keep the version with the greatest
+``loaded_at`` of each loan-month, so batches may come in any order.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql import Window
 
 from lendscope.operators.panel import PANEL_KEY, current_panel
 
-COMPACT_AFTER = 16  # batches read beside the last compaction before the next one is due
-_MARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
-
-def _folder(spark: SparkSession, path: str):
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _folder(spark, path)
-    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
-
-
-def _finished(spark: SparkSession, path: str) -> bool:
-    fs, marker = _folder(spark, f"{path}/_SUCCESS")
-    return fs.exists(marker)
 
+def merge_batches(arrivals: DataFrame, path: str) -> None:
+    """Upsert ``arrivals`` into the table at ``path``; their column ``batch`` names each row's batch.
 
-def stored_batches(spark: SparkSession, path: str) -> dict[str, str]:
-    """The folder of each batch that was stored completely, by batch name."""
-    found = {}
-    for batch in _names(spark, f"{path}/batches"):
-        attempts = (f"{path}/batches/{batch}/{a}" for a in _names(spark, f"{path}/batches/{batch}"))
-        done = next((a for a in attempts if _finished(spark, a)), None)
-        if done:
-            found[batch.removeprefix("batch=")] = done
-    return found
+    All batches are written in one pass. Large ones are split over several files and
+    small ones kept whole; rows lie in month order, so that readers of a few months skip most of a file.
+    """
+    dealt = arrivals.hint("rebalance", "batch").sortWithinPartitions("batch", "month_asof")
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
 
 
-def _last_compaction(spark: SparkSession, path: str) -> tuple[str | None, set[str]]:
-    for name in reversed(_names(spark, f"{path}/compacted")):
-        folder = f"{path}/compacted/{name}"
-        if _finished(spark, f"{folder}/covers"):
-            return f"{folder}/rows", {r[0] for r in spark.read.schema("batch string").parquet(f"{folder}/covers").collect()}
-    return None, set()
+def merge_batch(batch: DataFrame, path: str, name: str) -> None:
+    """Upsert ``batch``, known as ``name``."""
+    merge_batches(batch.withColumn("batch", F.lit(name)), path)
 
 
-def _read_batches(spark: SparkSession, path: str, folders: list[str], schema: T.StructType) -> DataFrame:
-    """Rows of these batches with the name of each one's batch."""
-    named = T.StructType([*schema.fields, T.StructField("batch", T.StringType())])
-    if not folders:
-        return spark.createDataFrame([], named)
-    return spark.read.schema(named).option("basePath", f"{path}/batches").parquet(*folders).select(*named.fieldNames())
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows that were ever merged, with the name of each one's batch."""
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.StringType())])).parquet(path)
 
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType, months: list[int] | None = None) -> DataFrame:
     """The newest version of every loan-month, or of those in ``months``."""
-    path = path.rstrip("/")
-    compacted, covered = _last_compaction(spark, path)
-    newer = [folder for name, folder in stored_batches(spark, path).items() if name not in covered]
-    rows = _read_batches(spark, path, newer, schema).drop("batch")
-    if compacted:
-        rows = rows.unionByName(spark.read.schema(schema).parquet(compacted))
+    rows = read_batches(spark, path, schema).drop("batch")
     if months is not None:
         rows = rows.where(F.col("month_asof").isin(months))
     return current_panel(rows).select(*schema.fieldNames())
 
 
-def compact(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Write the newest versions of all batches stored so far, for later reads to start from."""
-    path = path.rstrip("/")
-    covers = [(name,) for name in stored_batches(spark, path)]
-    number = len(_names(spark, f"{path}/compacted"))
-    folder = f"{path}/compacted/{number:09d}-{uuid.uuid4().hex[:12]}"
-    # in month order, so that a reader of a few months passes over most row groups
-    read_current(spark, path, schema).sortWithinPartitions("month_asof").write.parquet(f"{folder}/rows")
-    spark.createDataFrame(covers, "batch string").coalesce(1).write.options(**_MARKED).parquet(f"{folder}/covers")
-
-
-def merge_batch(batch: DataFrame, path: str, name: str, compact_after: int = COMPACT_AFTER) -> list[int]:
-    """Upsert ``batch``, known as ``name``, into the table at ``path``; returns the months it touches.
-
-    Repeating a batch by its name stores nothing. The months reach the driver:
-    there are as many as the book has months, however large the batch.
-    """
-    spark, schema, path = batch.sparkSession, batch.schema, path.rstrip("/")
-    if name not in stored_batches(spark, path):
-        attempt = f"{path}/batches/batch={name}/attempt={uuid.uuid4().hex[:12]}"
-        batch.sortWithinPartitions("month_asof").write.options(**_MARKED).parquet(attempt)
-    stored = stored_batches(spark, path)
-    months = _read_batches(spark, path, [stored[name]], schema).select("month_asof").distinct().collect()
-    if len(stored.keys() - _last_compaction(spark, path)[1]) >= compact_after:
-        compact(spark, path, schema)
-    return sorted(r[0] for r in months)
-
-
 def change_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Per batch: rows received, loan-months inserted, versions restated and rows received again.
 
     A loan-month's earliest version is its insertion, each other version a
     restatement, and every further copy of a version a row received again.
     """
-    path = path.rstrip("/")
-    rows = _read_batches(spark, path, list(stored_batches(spark, path).values()), schema)
-    versions = rows.groupBy(*PANEL_KEY, "loaded_at", "batch").agg(F.count(F.lit(1)).alias("__n"))
+    versions = read_batches(spark, path, schema).groupBy(*PANEL_KEY, "loaded_at", "batch").agg(F.count(F.lit(1)).alias("__n"))
     earlier = F.lag("loaded_at").over(Window.partitionBy(*PANEL_KEY).orderBy("loaded_at", "batch"))
     kinds = versions.withColumn("__earlier", earlier).select(
         "batch", "__n",

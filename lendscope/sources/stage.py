@@ -51,14 +51,19 @@ def read_stage_table(
     return df
 
 
+REPORT_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "quote": '"', "escape": '"', "lineSep": "\n"}
+NO_TEXT = "\0"  # what an empty field without quotes is read as, and then taken for null; empty text has quotes
+
+
 def write_report_csv(df: DataFrame, path: str) -> str:
-    """Publish a report as headed CSV (one folder per report)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Publish a report of two or more columns as headed CSV (one folder per report)."""
+    df.write.mode("overwrite").options(**REPORT_CSV).csv(path)
     return path
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).csv(path)
+    """Read a report back. Text is unchanged: blanks at its ends, quotes and line breaks stay, and empty text isn't null."""
+    return spark.read.schema(schema).options(**REPORT_CSV, nullValue=NO_TEXT, multiLine=True).csv(path)
 
 
 def write_kpi_json(df: DataFrame, path: str, partition_col: str = "scenario_name") -> str:

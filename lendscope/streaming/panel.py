@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lendscope.sources.current import COMPACT_AFTER, merge_batch, read_current
+from lendscope.sources.current import merge_batch, read_current
 from lendscope.sources.tables import SCHEMAS
 
 PANEL_SCHEMA: T.StructType = SCHEMAS["loan_months"]
@@ -76,7 +76,6 @@ def start_panel_ingest(
     checkpoint_dir: str,
     book_path: str | None = None,
     max_files_per_trigger: int = 8,
-    compact_after: int = COMPACT_AFTER,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -91,9 +90,10 @@ def start_panel_ingest(
     def apply(batch: DataFrame, batch_id: int) -> None:
         # batch numbers start anew with a new checkpoint, the stream's id does not repeat
         stream_id = batch.sparkSession.read.schema("id string").json(f"{checkpoint_dir}/metadata").collect()[0]["id"]
-        months = merge_batch(batch, panel_path, f"{stream_id}-{batch_id:09d}", compact_after)
+        merge_batch(batch, panel_path, f"{stream_id}-{batch_id:09d}")
         if book_path is not None:
-            refresh_book(batch.sparkSession, panel_path, book_path, months)
+            months = batch.select("month_asof").distinct().collect()  # as many as the book has months, however large the batch
+            refresh_book(batch.sparkSession, panel_path, book_path, sorted(r[0] for r in months))
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     if available_now:
