@@ -101,20 +101,33 @@ def hazard_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(data.where(F.col("month_asof") > DECISION_MONTH), "hazard").select("loan_id", "month_asof", "hazard")
 
 
+def _decision_rows(prepared: Prepared) -> DataFrame:
+    """The decision loans with their split and assembled features, written once."""
+    spark = prepared.panel.sparkSession
+    decision = materialise(features.stratified_split(features.decision_dataset(prepared.panel, balance="balance_raw")), spark, "decision")
+    return models.assemble(decision, prepared.columns)
+
+
+def _fit_propensity(decision: DataFrame) -> models.ScaledLogit:
+    """The chance of an offer, by logistic regression on the training split.
+
+    Offers rise smoothly with the rate spread. Boosted trees, fitted to a few hundred offers,
+    rank held-out loans worse.
+    """
+    return models.fit_logit(decision.where(F.col("split") == "train"), "treated")
+
+
 def _uplift_scores(prepared: Prepared) -> DataFrame:
     """Propensity and both outcome predictions for every decision loan.
 
-    The decision rows are written once; the propensity model and the two
-    outcome models (offered, not offered) are fitted concurrently on the
-    training split.
+    The propensity model and the two outcome models (offered, not offered)
+    are fitted concurrently on the training split.
     """
-    spark = prepared.panel.sparkSession
-    decision = materialise(features.stratified_split(features.decision_dataset(prepared.panel, balance="balance_raw")), spark, "decision")
-    d = models.assemble(decision, prepared.columns)
+    d = _decision_rows(prepared)
     train = d.where(F.col("split") == "train")
     fitted = models.fit_all(
         {
-            "propensity": partial(models.fit_calibrated_trees, train, "treated"),
+            "propensity": partial(_fit_propensity, d),
             "mu1_retention": partial(models.fit_calibrated_trees, train.where(F.col("treated") == 1), "retained_within_h"),
             "mu0_retention": partial(models.fit_calibrated_trees, train.where(F.col("treated") == 0), "retained_within_h"),
         }
@@ -128,7 +141,10 @@ def _uplift_scores(prepared: Prepared) -> DataFrame:
 
 
 def propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _uplift_scores(prepare(spark, data_dir)).select("loan_id", "propensity")
+    """Each decision loan's estimated chance of having been offered a rate cut."""
+    d = _decision_rows(prepare(spark, data_dir))
+    scored = _fit_propensity(d).transform(d, "propensity")
+    return models.clip_col(scored, "propensity", *uplift.PROPENSITY_RANGE).select("loan_id", "propensity")
 
 
 def t_learner(spark: SparkSession, data_dir: str) -> DataFrame:
