@@ -64,6 +64,12 @@ def product_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return loss.loss_by_product(_segments(spark, data_dir))
 
 
+def stress_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far default rates may rise under each scenario before the loss rate reaches its guardrail."""
+    exposures, pd_rates, lgd_rates, scenarios = _read(spark, data_dir, "exposures", "pd_rates", "lgd_rates", "stress_scenarios")
+    return loss.pd_stress_limit(loss.attach_rates(exposures, pd_rates, lgd_rates), scenarios)
+
+
 def timing_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     (timing,) = _read(spark, data_dir, "default_timing")
     return loss.expand_timing(timing, HORIZON_MONTHS)

@@ -93,3 +93,31 @@ def test_half_even_acceleration(spark):
     # month 3 / 1.2 = 2.5 rounds to 2 (half to even), joining months 2 and 3
     assert got[2] == pytest.approx(2 / 36)
     assert sum(got.values()) == pytest.approx(1.0)
+
+
+RATED = "balance double, average_loan_size double, annual_probability_of_default double, base_loss_given_default double, missing_pd int, missing_lgd int"
+SCENARIOS = "scenario_name string, probability_of_default_multiplier double, loss_given_default_multiplier double, timing_acceleration double"
+
+
+@pytest.mark.parametrize(
+    "rows", [[(100.0, 0.02, 0.4)], [(100.0, 0.3, 0.01), (50.0, 0.3, 0.02), (900.0, 0.001, 0.5), (10.0, 0.0, 1.0)], [(100.0, 0.02, 0.01)], [(0.0, 0.02, 0.4)], []]
+)
+def test_stress_limit_is_where_the_loss_rate_reaches_the_guardrail(spark, rows):
+    rated = spark.createDataFrame([(b, 1.0, p, g, 0, 0) for b, p, g in rows] + [(-5.0, 1.0, 0.5, 0.5, 0, 0)], RATED)
+    scenarios = {"one": (1.0, 1.0), "hard": (9.0, 1.5)}
+    got = {r["scenario_name"]: r for r in loss.pd_stress_limit(rated, spark.createDataFrame([(n, *m, 1.0) for n, m in scenarios.items()], SCENARIOS)).collect()}
+
+    def rate(x, m):
+        return sum(b * min(p * x, 1) * min(g * m, 1) for b, p, g in rows) / sum(b for b, _, _ in rows)
+
+    for name, (pd_times, lgd_times) in scenarios.items():
+        r = got[name]
+        if not sum(b for b, _, _ in rows):
+            assert (r["loss_rate"], r["pd_multiplier_limit"], r["breached"]) == (None, None, None)
+            continue
+        assert r["loss_rate"] == pytest.approx(rate(pd_times, lgd_times)) and r["breached"] == int(rate(pd_times, lgd_times) > 0.016)
+        if rate(1e9, lgd_times) < 0.016:
+            assert r["pd_multiplier_limit"] is None
+        else:
+            limit = r["pd_multiplier_limit"]
+            assert rate(limit, lgd_times) == pytest.approx(0.016) and rate(limit * 0.999, lgd_times) < 0.016
