@@ -13,6 +13,8 @@ their tables and once to choose the changes between the states found for them.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,7 @@ MERGE, INSERT, RELABEL = 1, 2, 3  # costs
 STRETCH_TURNS = 1_024
 TASK_TURNS = 50_000
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
+MARKER = re.compile(r"<(\|im_(?:start|end)\|>)")
 
 
 def _insertions() -> dict[tuple[int, int], tuple[int, ...]]:
@@ -144,7 +147,7 @@ def _repaired(rows: pd.DataFrame) -> pd.DataFrame:
             tail = ""
             if row.place == row.turns:
                 tail = CLOSE + "".join(f"{OPEN}{ROLES[s - 1]}\n{CLOSE}" for s in EMPTY[state, ASSISTANT])
-            out.append((row.conv_id, row.turn, row.place, row.role, ROLES[state - 1], change, len(path), head + (row.text or "") + tail))
+            out.append((row.conv_id, row.turn, row.place, row.role, ROLES[state - 1], change, len(path), head + MARKER.sub(r"< \1", row.text or "") + tail))
     return pd.DataFrame(out, columns=["conv_id", "turn", "place", "role", "new_role", "change", "empties", "rendered"]).astype(
         {"conv_id": "Int64", "turn": "Int64"}
     )
@@ -158,7 +161,8 @@ def repair_conversations(df: DataFrame) -> DataFrame:
     whole text. Turns are ordered by ``turn`` (null last), then by role and
     text, so repeated turns stand next to each other and merge. Unknown and
     null roles take whatever role is cheapest; null texts are empty; turns
-    without a conversation id are one conversation.
+    without a conversation id are one conversation. A blank parts message markers within
+    a text, so that no text can open or close a message.
     """
     turns = df.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", "text")
     order = [asc("turn", nulls_last=True), asc("role"), asc("text")]

@@ -125,43 +125,25 @@ def _block_pairs(placed: DataFrame, least: float, leading: int = 4) -> DataFrame
     return here.join(there, "cell").where(close).select(F.col("block").alias("a"), F.col("b_block").alias("b")).distinct()
 
 
-def near_vectors(df: DataFrame, least: float = LEAST_COSINE, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """``vec_id, n_links, component_id, kept`` for every row of ``df``.
-
-    Exact copies are compared once and counted as links of each other. Null,
-    empty and zero vectors, those with null or non-finite components, and
-    those of another length than most have no links. A group is named by its
-    smallest id; rows with the same id are rows of their own.
-    """
-    spark = df.sparkSession
-    x = F.col("x")
-    rows = df.select(F.col(vec_id).alias("vec_id"), F.col(vector).cast("array<double>").alias("x"))
-    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    largest = F.array_max(F.transform(x, lambda v: F.abs(v)))
-    usable = F.coalesce(finite & (largest > 0), F.lit(False))
-    # dividing by the largest component first keeps very large and very small vectors within range
-    rows = rows.withColumn("x", F.when(usable, F.transform(x, lambda v: v / largest)))
-    key = [F.xxhash64("x").alias("k1"), F.xxhash64(F.lit(1), "x").alias("k2")]
-    rows = materialise(rows.select("vec_id", "x", *key), purpose="vectors")
-    usual = rows.where("x is not null").groupBy(F.size("x").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    dims = usual["d"] if usual else 0
+def _near_of_length(rows: DataFrame, dims: int, least: float) -> DataFrame:
+    """``vec_id, n_links, component_id`` for usable vectors of one length."""
     norm = F.sqrt(F.aggregate("x", F.lit(0.0), lambda s, v: s + v * v))
-    distinct = rows.where(F.size("x") == dims).groupBy("k1", "k2").agg(
+    distinct = rows.groupBy("k1", "k2").agg(
         F.any_value("x").alias("x"), F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies")
     )
     distinct = distinct.withColumn("norm", norm)
     units = materialise(distinct.select("k1", "k2", "first_id", "copies", F.transform("x", lambda v: v / F.col("norm")).alias("unit")), purpose="units")
-    axes = principal_axes(units, dims) if usual else np.zeros((0, 0))
+    axes = principal_axes(units, dims)
 
     def lead(c: int):
         return F.aggregate(F.zip_with("unit", F.array(*map(F.lit, axes[:, c].tolist())), lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
 
     leading = min(4, dims)
-    placed = units.withColumn("lead", F.array(*[lead(c) for c in range(leading)])) if usual else units.withColumn("lead", F.array(F.lit(0.0)))
-    order = [asc(F.floor(F.col("lead")[c] * 4)) for c in range(max(0, leading - 1))] + [asc(F.col("lead")[max(0, leading - 1)]), asc("k1"), asc("k2")]
+    placed = units.withColumn("lead", F.array(*[lead(c) for c in range(leading)]))
+    order = [asc(F.floor(F.col("lead")[c] * 4)) for c in range(leading - 1)] + [asc(F.col("lead")[leading - 1]), asc("k1"), asc("k2")]
     placed = materialise(rank_within(placed, [], order, "node").withColumn("block", F.floor((F.col("node") - 1) / BLOCK_ROWS)), purpose="placed")
 
-    pairs = _block_pairs(placed, least, max(1, leading))
+    pairs = _block_pairs(placed, least, leading)
     first = placed.join(pairs, F.col("block") == F.col("a")).withColumn("second", F.lit(False))
     other = placed.join(pairs.where("a < b"), F.col("block") == F.col("b")).withColumn("second", F.lit(True))
     both = first.unionByName(other).select("a", "b", "second", "node", "copies", "unit")
@@ -178,9 +160,31 @@ def near_vectors(df: DataFrame, least: float = LEAST_COSINE, vec_id: str = "vec_
     named = named.withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     own = named.join(smallest, "component").select("k1", "k2", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
-    some = rows.where(F.size("x") == dims).select("vec_id", "k1", "k2").join(own, ["k1", "k2"]).select("vec_id", "n_links", "component_id")
-    none = rows.where(F.col("x").isNull() | (F.size("x") != dims)).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return some.unionByName(none).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    return rows.select("vec_id", "k1", "k2").join(own, ["k1", "k2"]).select("vec_id", "n_links", "component_id")
+
+
+def near_vectors(df: DataFrame, least: float = LEAST_COSINE, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
+    """``vec_id, n_links, component_id, kept`` for every row of ``df``.
+
+    Exact copies are compared once and counted as links of each other. Null,
+    empty and zero vectors and those with null or non-finite components have no
+    links. Vectors of different lengths, as of two models, are compared apart. A group is named by its
+    smallest id; rows with the same id are rows of their own.
+    """
+    x = F.col("x")
+    rows = df.select(F.col(vec_id).alias("vec_id"), F.col(vector).cast("array<double>").alias("x"))
+    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    largest = F.array_max(F.transform(x, lambda v: F.abs(v)))
+    usable = F.coalesce(finite & (largest > 0), F.lit(False))
+    # dividing by the largest component first keeps very large and very small vectors within range
+    rows = rows.withColumn("x", F.when(usable, F.transform(x, lambda v: v / largest)))
+    key = [F.xxhash64("x").alias("k1"), F.xxhash64(F.lit(1), "x").alias("k2")]
+    rows = materialise(rows.select("vec_id", "x", *key), purpose="vectors")
+    lengths = sorted(r["d"] for r in rows.where("x is not null").select(F.size("x").alias("d")).distinct().collect())
+    found = rows.where("x is null").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    for dims in lengths:
+        found = found.unionByName(_near_of_length(rows.where(F.size("x") == dims), dims, least))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def vectors_linked(spark: SparkSession, data_dir: str) -> DataFrame:
