@@ -29,8 +29,15 @@ WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 KINDS = ("email", "ip", "card", "phone", "id")
-CONTEXT_CHARS = 80  # looked back for the words before a token
-ROUNDS = 3
+STRETCH = 1024  # code points after which a text is cut at the next place that no match can cross
+# Such a place lies behind a blank: a line break or tab, a space that doesn't follow a digit or
+# phone punctuation, or one inside a row of numbers too long for a card or phone on either side.
+_PHONE_SIZED = r"(?:[0-9][\x20().-]*+){16}"
+_CUT = (
+    r"[\t-\r]|[^0-9().\x20-]\x20"
+    r"|(?:[0-9][\x20-]?+){20}[0-9]*+\x20(?=(?:[0-9][\x20-]?+){20})"
+    rf"|{_PHONE_SIZED}[0-9.\x20]*?\.[0-9]{{1,6}}\x20(?=[0-9]{{1,6}}\.)"
+)
 LEAST_SEEDS = 3  # different seeds a pattern needs
 CONFIDENT = 0.8
 
@@ -101,10 +108,25 @@ def base_spans(text: Column) -> Column:
     )
 
 
-def _context(text: Column, start: Column) -> Column:
-    """The two words before the word at a place, lower-cased and without digits; empty where there are fewer."""
-    before = F.substring(text, F.greatest(start - CONTEXT_CHARS + 1, F.lit(1)), F.least(start, F.lit(CONTEXT_CHARS)))
-    return F.lower(F.regexp_extract(F.regexp_replace(before, "[0-9]", "0"), r"(\S+\s+\S+)\s+\S*$", 1))
+def stretches(text: Column, least: int = STRETCH) -> Column:
+    """``text`` cut into an array of whole words that add up to it; every base match lies within one of them.
+
+    What is looked up by place is then looked up in a stretch, so that work grows with the
+    length of a text and not with its square.
+    """
+    cut = F.regexp_extract_all(text, F.lit(rf"(?s).{{{least}}}.*?(?:{_CUT})|.++"), F.lit(0))
+    return F.when(F.length(text) > least, cut).otherwise(F.array(text))
+
+
+def _placed(parts: Column) -> Column:
+    """``(text, at)`` of each stretch: itself and the place at which it starts."""
+    starts = F.aggregate(parts, F.array(F.lit(0)), lambda at, part: F.concat(at, F.array(F.element_at(at, -1) + F.length(part))))
+    return F.slice(F.zip_with(parts, starts, lambda part, at: F.struct(part.alias("text"), at.alias("at"))), 1, F.size(parts))
+
+
+def _context(before: Column) -> Column:
+    """The last two whole words of what stands before a word, lower-cased and without digits; empty where there are fewer."""
+    return F.lower(F.regexp_replace(F.regexp_extract(before, r"^(?s:.*)(?<!\S)(\S++\s++\S++)\s++\S*+$", 1), "[0-9]", "0"))
 
 
 def _text_key(text: str) -> list[Column]:
@@ -112,12 +134,13 @@ def _text_key(text: str) -> list[Column]:
     return [F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("k1"), F.xxhash64(F.lit(1), F.coalesce(F.col(text), F.lit(""))).alias("k2")]
 
 
-def believed_patterns(seen: DataFrame, rounds: int = ROUNDS, confident: float = CONFIDENT) -> DataFrame:
+def believed_patterns(seen: DataFrame, confident: float = CONFIDENT) -> DataFrame:
     """High-confidence patterns of ``seen(pattern, instance, seed)``: one column, ``pattern``.
 
     A pattern needs at least ``LEAST_SEEDS`` different instances that are seeds
     or believed by then, so what one pattern reveals can support the next. Each
-    round takes one sum over patterns and one maximum over instances.
+    round takes one sum over patterns and one maximum over instances; the last
+    is the one that reveals no further instance.
     """
     edges = seen.where("pattern != ''").groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
     # with fewer instances than that, a pattern can't be believed in any round
@@ -129,29 +152,26 @@ def believed_patterns(seen: DataFrame, rounds: int = ROUNDS, confident: float =
         known = F.count_if(F.col("belief") > 0)
         return belief.groupBy("pattern").agg(F.when(known >= LEAST_SEEDS, F.avg("belief")).otherwise(0.0).alias("score"))
 
-    for _ in range(rounds):
+    known, before = belief.where("belief > 0").count(), -1
+    while known > before:
         instances = edges.join(scored(belief), "pattern").groupBy("instance").agg(F.max("score").alias("best"))
         believed = F.greatest(F.col("seed").cast("double"), F.when(F.col("best") >= confident, F.col("best")).otherwise(0.0))
         belief = materialise(edges.join(instances, "instance").select("pattern", "instance", "seed", believed.alias("belief")), purpose="beliefs")
+        known, before = belief.where("belief > 0").count(), known
     return scored(belief).where(F.col("score") >= confident).select("pattern")
 
 
-def find_personal_data(df: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Each row's ``keep`` columns with ``k1, k2`` (its text's key), ``base`` and ``more``.
-
-    Both are arrays of ``(kind, start, end)``: the spans of the four patterns,
-    and identifiers that believed patterns introduce. The latter never overlap
-    the former. Repeated rows stay; null texts count as empty.
-    """
-    c = F.coalesce(F.col(text), F.lit(""))
-    rows = df.select(*keep, *_text_key(text), c.alias("__text"), base_spans(c).alias("__base"), _spans(c, WITH_DIGIT, "id").alias("__ids"))
+def _seen_in(part: Column) -> Column:
+    """``(start, end, part, instance, pattern, seed)`` of a stretch's entities and of its other words with digits."""
+    base, ids = part["base"], part["ids"]
 
     def seen_at(s: Column, word_start: Column, seed: int) -> Column:
         return F.struct(
-            s["start"].alias("start"),
-            s["end"].alias("end"),
+            (part["at"] + s["start"]).alias("start"),
+            (part["at"] + s["end"]).alias("end"),
+            part["nr"].alias("part"),
             F.sha2(s["hit"], 256).alias("instance"),
-            _context(F.col("__text"), word_start).alias("pattern"),
+            _context(F.concat(part["lead"], F.substring(part["text"], F.lit(1), word_start))).alias("pattern"),
             F.lit(seed).alias("seed"),
         )
 
@@ -159,23 +179,61 @@ def find_personal_data(df: DataFrame, text: str = "text", keep: tuple[str, ...]
         return (other["start"] <= s["start"]) & (s["start"] < other["end"])
 
     def word_start(s: Column) -> Column:
-        return F.coalesce(F.array_max(F.transform(F.filter("__ids", lambda t: within(s, t)), lambda t: t["start"])), s["start"])
+        return F.coalesce(F.array_max(F.transform(F.filter(ids, lambda t: within(s, t)), lambda t: t["start"])), s["start"])
 
     # an entity counts once and as a whole, however many words it has
-    whole = F.filter("__base", lambda s: ~F.exists("__base", lambda b: within(s, b) & ((b["start"] < s["start"]) | (b["end"] > s["end"]))))
-    others = F.filter("__ids", lambda s: ~F.exists("__base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    seeds = F.when(
-        F.size("__ids") + F.size("__base") > 0,
-        F.concat(F.transform(whole, lambda s: seen_at(s, word_start(s), 1)), F.transform(others, lambda s: seen_at(s, s["start"], 0))),
+    whole = F.filter(base, lambda s: ~F.exists(base, lambda b: within(s, b) & ((b["start"] < s["start"]) | (b["end"] > s["end"]))))
+    others = F.filter(ids, lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    return F.concat(F.transform(whole, lambda s: seen_at(s, word_start(s), 1)), F.transform(others, lambda s: seen_at(s, s["start"], 0)))
+
+
+def find_personal_data(df: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",), stretch: int = STRETCH) -> DataFrame:
+    """Each row's ``keep`` columns with ``k1, k2`` (its text's key), ``base`` and ``more``.
+
+    Both are arrays of ``(kind, start, end, part)``: the spans of the four patterns,
+    kind by kind, and identifiers that believed patterns introduce. The latter
+    never overlap the former. ``part`` numbers the stretch of the text that a span
+    lies in; shorter stretches change no base span. Repeated rows stay; null texts count as empty.
+    """
+    c = F.coalesce(F.col(text), F.lit(""))
+    cut = df.select(*keep, *_text_key(text), stretches(c, stretch).alias("__cut"))
+    parts = F.transform(
+        _placed(F.col("__cut")),
+        lambda part, i: F.struct(
+            part["text"].alias("text"),
+            part["at"].alias("at"),
+            i.alias("nr"),
+            # the words that stand before the stretch's first one
+            F.regexp_extract(F.coalesce(F.get("__cut", i - 1), F.lit("")), r"^(?s:.*)(?<!\S)((?:\S++\s++){2})$", 1).alias("lead"),
+            base_spans(part["text"]).alias("base"),
+            _spans(part["text"], WITH_DIGIT, "id").alias("ids"),
+        ),
     )
-    plain = F.transform("__base", lambda s: F.struct(s["kind"], s["start"], s["end"]))
-    found = materialise(rows.select(*keep, "k1", "k2", plain.alias("base"), seeds.alias("ids")), purpose="spans")
+    rows = cut.select(*keep, "k1", "k2", parts.alias("__parts"))
+
+    def of_kind(kind: str) -> Column:
+        return F.flatten(
+            F.transform(
+                "__parts",
+                lambda p: F.transform(
+                    F.filter(p["base"], lambda s: s["kind"] == kind),
+                    lambda s: F.struct(
+                        s["kind"].alias("kind"), (p["at"] + s["start"]).alias("start"), (p["at"] + s["end"]).alias("end"), p["nr"].alias("part")
+                    ),
+                ),
+            )
+        )
+
+    seen_in = F.flatten(F.transform("__parts", _seen_in))
+    any_seen = F.exists("__parts", lambda p: F.size(p["base"]) + F.size(p["ids"]) > 0)
+    base = F.concat(*map(of_kind, KINDS[:4]))
+    found = materialise(rows.select(*keep, "k1", "k2", base.alias("base"), F.when(any_seen, seen_in).alias("ids")), purpose="spans")
 
     seen = found.where("ids is not null").select("k1", "k2", F.inline("ids"))
     patterns = believed_patterns(seen.select("pattern", "instance", "seed"))
-    new = seen.where("seed = 0").join(patterns, "pattern").select("k1", "k2", "start", "end").distinct()
+    new = seen.where("seed = 0").join(patterns, "pattern").select("k1", "k2", "start", "end", "part").distinct()
     spans = new.groupBy("k1", "k2").agg(
-        F.sort_array(F.collect_list(F.struct(F.lit("id").alias("kind"), "start", "end"))).alias("more")  # of one text
+        F.sort_array(F.collect_list(F.struct(F.lit("id").alias("kind"), "start", "end", "part"))).alias("more")  # of one text
     )
     return found.drop("ids").join(spans, ["k1", "k2"], "left").withColumn("more", F.coalesce("more", F.array()))
 
@@ -204,12 +262,24 @@ def redacted(text: Column, spans: Column) -> Column:
 def without_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
     """``df`` with all spans in ``text`` replaced by their kind; rows, repeats and other columns stay."""
     found = find_personal_data(df, text, keep=())
-    spans = found.select("k1", "k2", F.concat("base", "more").alias("__spans")).where(F.size("__spans") > 0).dropDuplicates(["k1", "k2"])
+    spans = found.select("k1", "k2", F.concat("base", "more").alias("spans")).where(F.size("spans") > 0).dropDuplicates(["k1", "k2"])
+    by_part = spans.select("k1", "k2", F.inline("spans")).groupBy("k1", "k2", "part").agg(F.collect_list(F.struct("kind", "start", "end")).alias("spans"))
+    by_text = by_part.groupBy(F.col("k1").alias("__k1"), F.col("k2").alias("__k2")).agg(
+        F.map_from_entries(F.collect_list(F.struct("part", "spans"))).alias("__spans")
+    )
     keyed = df.select("*", *[k.alias(f"__{n}") for k, n in zip(_text_key(text), ("k1", "k2"))])
-    own = spans.select(F.col("k1").alias("__k1"), F.col("k2").alias("__k2"), "__spans")
-    joined = keyed.join(own, ["__k1", "__k2"], "left")
-    clean = F.when(F.col("__spans").isNotNull(), redacted(F.col(text), F.col("__spans"))).otherwise(F.col(text))
-    return joined.withColumn(text, clean).select(*df.columns)
+    joined = keyed.join(by_text, ["__k1", "__k2"], "left")
+    cut = joined.withColumn("__cut", F.when(F.col("__spans").isNotNull(), stretches(F.col(text))))
+
+    def clean(part: Column, i: Column) -> Column:
+        def moved(s: Column) -> Column:
+            return F.struct(s["kind"].alias("kind"), (s["start"] - part["at"]).alias("start"), (s["end"] - part["at"]).alias("end"))
+
+        own = F.try_element_at("__spans", i)
+        return F.when(own.isNotNull(), redacted(part["text"], F.transform(own, moved))).otherwise(part["text"])
+
+    redone = F.when(F.col("__cut").isNotNull(), F.array_join(F.transform(_placed(F.col("__cut")), clean), "")).otherwise(F.col(text))
+    return cut.withColumn(text, redone).select(*df.columns)
 
 
 def with_length(df: DataFrame, text: str = "text", length: str = "n_chars") -> DataFrame:

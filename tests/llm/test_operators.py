@@ -1,5 +1,6 @@
 """Each operator against a brute-force version or a round trip, on rows made up for the test."""
 
+import random
 import re
 import zlib
 from collections import Counter
@@ -75,6 +76,46 @@ def test_personal_data_is_found_and_replaced(spark):
     assert clean.where("doc_id = 1").first()["text"] == "mail é[EMAIL], 10.0.0.256 [IP], [CARD] [PHONE]" and clean.count() == 3
 
 
+def _plain_spans(text: str) -> list[tuple[str, int, int]]:
+    """The base spans by plain regular expressions."""
+
+    def luhn(d: str) -> bool:
+        return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+
+    digits = lambda hit: re.sub("[^0-9]", "", hit)
+    kinds = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda hit: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda hit: all(int(n) <= 255 for n in hit.split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda hit: 13 <= len(digits(hit)) <= 19 and luhn(digits(hit))),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda hit: 9 <= len(digits(hit)) <= 15),
+    ]
+    return [(kind, m.start(), m.end()) for kind, pattern, keep in kinds for m in re.finditer(pattern, text) if keep(m[0])]
+
+
+def test_base_spans_equal_plain_expressions_wherever_texts_are_cut(spark):
+    rng = random.Random(4)
+    bits = ["4111 1111 1111 1111", "+1 (555) 123-4567", "10.0.0.25", "1.5", "a@b.org", "+", "-", ".", " ", " ", " ", "  ", "\n", "é", "x", "7", "12", "000000", "@"]  # made up
+    mixes = [bits, bits[:9] + [" "] * 9, ["12", "000000", " ", "7", "-"], ["10.0.0.25", "1.5", " ", "+", "2.71"]]
+    texts = ["".join(rng.choices(mixes[i % 4], k=rng.randint(0, 90))) for i in range(2000)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for stretch in (3, 40, 1024):
+        got = personal_data.find_personal_data(df, stretch=stretch).select("doc_id", "base").collect()
+        assert not [texts[r["doc_id"]] for r in got if [(s["kind"], s["start"], s["end"]) for s in r["base"]] != _plain_spans(texts[r["doc_id"]])]
+    clean = {r["doc_id"]: r["text"] for r in personal_data.without_personal_data(df.withColumn("text", F.repeat("text", 9))).collect()}
+    assert not [t for t in clean.values() if "a@b.org" in t]
+
+
+def test_personal_data_in_texts_of_megabytes(spark):
+    lines = " ".join(f"{i:06d}" for i in range(150_000))
+    hosts = " ".join(f"10.{i % 200}.7.{i % 250}" for i in range(80_000))
+    log = "\n".join(f"{i} call from +1555{i:07d} took {i % 97} ms" for i in range(40_000))  # made up
+    df = spark.createDataFrame(list(enumerate([lines, hosts, log])), "doc_id long, text string")
+    got = {r["doc_id"]: len(r["base"]) for r in personal_data.find_personal_data(df).collect()}
+    assert got == {0: 0, 1: 80_000, 2: 40_000}
+    clean = {r["doc_id"]: r["text"] for r in personal_data.without_personal_data(df).collect()}
+    assert clean[0] == lines and clean[1] == " ".join(["[IP]"] * 80_000) and clean[2].count("[PHONE]") == 40_000
+
+
 def test_contexts_of_seeds_reveal_other_identifiers(spark):
     texts = [f"please contact agent +1555000{i:04d} today" for i in range(20)]  # made up
     texts += ["please contact agent ZX-4471 today", "chapter number 12 begins"]
