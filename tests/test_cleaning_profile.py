@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lendscope.operators import clean
+from lendscope.operators import clean, profile
 from lendscope.plans import cleaning, profiling
 from tests.helpers import assert_same, run_sql
 
@@ -72,3 +72,16 @@ def test_income_fill_keeps_one_row_per_panel_row_for_a_hot_customer(spark):
     got = {(r["loan_id"], r["month_asof"]): r["income_filled"] for r in fill_income(panel, borrowers).collect()}
     assert len(got) == 21
     assert got[(1, 1)] == 50000.0 and got[(1, 2)] == 40000.0 and got[(10, 2)] == 60000.0 and got[(10, 3)] == 70000.0
+
+
+def test_distinct_counts_are_exact_up_to_the_cap(spark):
+    n = F.col("id")
+    df = spark.range(20000).select(
+        *[(n % m).alias(f"n{m}") for m in (1, 4999, 5000, 5001)],
+        *[(n % m / 8).alias(f"d{m}") for m in (4999, 12000)],
+        F.when(n % 3 > 0, F.when(n % 3 > 1, "").otherwise("a")).alias("blank"),
+        F.timestamp_seconds(n % 4998).alias("t"),
+        F.lit(None).cast("string").alias("none"),
+    )
+    got = {r["column_name"]: r["unique_count"] for r in profile.profile_table(df, "made_up").collect()}
+    assert got == {"n1": 1, "n4999": 4999, "n5000": 5000, "n5001": 5000, "d4999": 4999, "d12000": 5000, "blank": 2, "t": 4998, "none": 0}
