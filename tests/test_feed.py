@@ -77,6 +77,26 @@ def test_a_silent_loan_is_alerted_once_and_its_return_noted():
     assert arrive(State(), (1, "2022-03-05", False), (2, "2022-06-01", False)) == [(7, 5, 1, 0), (7, 5, 1, 1)]
 
 
+def test_many_loans_are_followed_in_few_calls(spark, root, monkeypatch):
+    """Made-up loans that report one month and then fall silent: one call a group and batch, not one a loan."""
+    calls = os.path.join(root, "calls")
+    follow = feed.follow_loans
+
+    def counted(key, batches, state):
+        with open(calls, "a") as log:
+            log.write("x")
+        yield from follow(key, batches, state)
+
+    monkeypatch.setattr(feed, "follow_loans", counted)
+    monkeypatch.setattr(feed, "LOAN_GROUPS", 4)
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
+    _rows(spark, [(i, 1, "2022-03-05", 0) for i in range(300)]).coalesce(1).write.parquet(landing)
+    feed.heartbeat(spark, landing, "2023-01-01")
+    feed.run_silence_alerts(spark, landing, out, os.path.join(root, "checkpoint"))
+    assert sorted(tuple(r) for r in feed.read_silence_alerts(spark, out).collect()) == [(i, 5, 1, 0) for i in range(300)]
+    assert os.path.getsize(calls) < 50
+
+
 def test_alerts_survive_a_restart(spark, root):
     landing, out, checkpoint = (os.path.join(root, p) for p in ("landing", "out", "checkpoint"))
     for rows in ([(1, 1, "2022-03-05", 0), (2, 1, "2022-03-05", 0), (3, 1, "2022-03-05", 1)], [(2, m, f"2022-{m + 2:02}-05", 0) for m in range(2, 8)]):
