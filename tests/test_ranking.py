@@ -62,3 +62,21 @@ def test_empty_input_keeps_the_columns(spark):
     out = rank_within(df, ["g"], [asc("v")], "r", size_col="n")
     assert out.columns == ["id", "g", "v", "r", "n"] and out.count() == 0
     assert exact_quantiles(df, ["g"], "v", [0.5], ["mid"]).count() == 0
+
+
+def test_quantiles_rank_only_the_values_near_them(spark, monkeypatch):
+    ranked = []
+    plain = ranking.rank_within
+    monkeypatch.setattr(ranking, "rank_within", lambda df, *args, **kw: ranked.append(df.count()) or plain(df, *args, **kw))
+    values = spark.range(100_000).select(F.pmod(F.col("id") * 7919, F.lit(100_003)).cast("double").alias("v"))
+    own = np.sort(np.arange(100_000) * 7919 % 100_003)
+    assert np.allclose(exact_quantiles(values, [], "v", [0.01, 0.5], ["lo", "mid"]).collect()[0], np.quantile(own, [0.01, 0.5]))
+    assert len(ranked) == 1 and ranked[0] < 2000
+
+
+def test_quantiles_stay_exact_where_a_sketch_is_far_off(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "SKETCH_SIZE", 8)
+    monkeypatch.setattr(ranking, "RANK_MARGIN", 0.0)
+    values = spark.range(200_000).select(F.pmod(F.col("id") * 7919, F.lit(200_003)).cast("double").alias("v"))
+    own = np.sort(np.arange(200_000) * 7919 % 200_003)
+    assert np.allclose(exact_quantiles(values, [], "v", [0.3, 0.5], ["lo", "mid"]).collect()[0], np.quantile(own, [0.3, 0.5]))
