@@ -1,8 +1,14 @@
+import os
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
 from lendscope.operators import clean, profile
+from lendscope.operators.panel import current_panel
 from lendscope.plans import cleaning, profiling
+from lendscope.session import checkpoint_root
+from lendscope.sources.tables import read_table
 from tests.helpers import assert_same, run_sql
 
 CASES = [
@@ -85,3 +91,13 @@ def test_distinct_counts_are_exact_up_to_the_cap(spark):
     )
     got = {r["column_name"]: r["unique_count"] for r in profile.profile_table(df, "made_up").collect()}
     assert got == {"n1": 1, "n4999": 4999, "n5000": 5000, "n5001": 5000, "d4999": 4999, "d12000": 5000, "blank": 2, "t": 4998, "none": 0}
+
+
+def test_cleaning_the_panel_writes_only_the_values_to_clip(spark, small_dir):
+    borrowers = clean.clean_borrowers(read_table(spark, small_dir, "borrowers"))
+    folder = f"{urlparse(checkpoint_root(spark)).path}/lendscope"
+    before = set(os.listdir(folder))
+    cleaned = clean.clean_panel(current_panel(read_table(spark, small_dir, "loan_months")), borrowers)
+    written = [spark.read.parquet(f"{folder}/{name}").columns for name in set(os.listdir(folder)) - before]
+    assert written and not any("income" in columns for columns in written)
+    assert "income" in cleaned.columns
