@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lendscope.plans import streams as jobs
 from lendscope.sources.current import merge_batch, read_current
+from lendscope.sources.stage import OPEN_FILES, read_stage_table, write_stage_table
 from lendscope.sources.tables import SCHEMAS, read_table
 from lendscope.streaming.panel import MONTHLY_BOOK_SQL, PANEL_SCHEMA, read_book, run_panel_ingest
 from tests.helpers import assert_same
@@ -114,3 +115,16 @@ def test_a_new_stream_into_an_old_panel_adds_its_batches(spark, small_dir):
         run_panel_ingest(spark, f"{root}/{part}", f"{root}/panel", f"{root}/checkpoint-{part}")
     loan_months = raw.select("loan_id", "month_asof").distinct().count()
     assert read_current(spark, f"{root}/panel", PANEL_SCHEMA).count() == loan_months
+
+
+def test_staged_write_keeps_a_file_open_per_scenario(spark, tmp_path):
+    rows = spark.createDataFrame([("base", 1), ("shock", 2), ("base", 3), (None, 4)], "scenario_name string, loan_id bigint")
+    spark.conf.unset(OPEN_FILES)
+    write_stage_table(rows, str(tmp_path), "raw", "t")
+    assert int(spark.conf.get(OPEN_FILES)) > 0  # 0 makes every task sort its rows
+    spark.conf.set(OPEN_FILES, "1")  # fewer files than scenarios: the rest is sorted
+    write_stage_table(rows, str(tmp_path), "raw", "t")
+    assert spark.conf.get(OPEN_FILES) == "1"
+    spark.conf.unset(OPEN_FILES)
+    back = read_stage_table(spark, str(tmp_path), "raw", "t").select("scenario_name", "loan_id")
+    assert sorted(back.collect(), key=lambda r: r["loan_id"]) == rows.collect()
