@@ -99,21 +99,30 @@ class FactorizationMachine:
                 model.factors[used] -= (0.1 * grad_f / np.sqrt(past_f[used])).astype(np.float32)
         return model
 
-    def _places(self, word: str) -> tuple[int, ...]:
-        at = np.searchsorted(self.terms, terms := np.array(_terms(word), np.uint32))
-        return tuple(int(i) for i, t in zip(at, terms) if i < len(self.terms) and self.terms[i] == t)
+    def _learn_places(self, words: list[str]) -> None:
+        """Look up the terms of new words, all at once."""
+        hashed = [_terms(w) for w in words]
+        terms = np.fromiter((t for own in hashed for t in own), np.uint32)
+        at = np.searchsorted(self.terms, terms)
+        at[at == len(self.terms)] = 0
+        at = np.where(self.terms[at] == terms, at, -1).tolist() if len(self.terms) else [-1] * len(terms)
+        start = 0
+        for word, own in zip(words, hashed):
+            stop = start + len(own)
+            self.known[word] = tuple(i for i in at[start:stop] if i >= 0)
+            start = stop
 
     def score(self, text: str | None) -> float:
         """How likely the text has label 1."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
-        found: set[int] = set()
-        for word in set(_WORD.findall((text or "").lower())):
-            places = self.known.get(word)
-            if places is None:
-                places = self.known[word] = self._places(word)
-            found.update(places)
-        at = np.fromiter(sorted(found), np.int64, len(found))
+        known = self.known
+        words = set(_WORD.findall((text or "").lower()))
+        if new := [w for w in words if w not in known]:
+            self._learn_places(new)
+        found = set().union(*map(known.__getitem__, words))
+        at = np.fromiter(found, np.int64, len(found))
+        at.sort()
         v = self.factors[at].astype(np.float64)
         z = self.bias + self.weights[at].sum(dtype=np.float64) + ((v.sum(0) ** 2).sum() - (v**2).sum()) / 2
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))

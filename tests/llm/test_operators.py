@@ -235,3 +235,14 @@ def test_empty_tables_keep_their_columns(spark, docs):
     assert mixing.mixed_documents(none).columns == docs.columns and classlm.text_scores(none).count() == 0
     assert neighbours.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     assert toxicity.without_toxic(none, spark.createDataFrame([], "doc_id long, toxic int")).count() == 0
+
+
+def test_new_words_of_a_text_are_looked_up_together(monkeypatch):
+    terms = np.unique(np.concatenate([toxicity.text_terms(w) for w in ("some", "known", "words")]))
+    model = toxicity.FactorizationMachine(terms)
+    lookups, search = [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda *args: lookups.append(args) or search(*args))
+    model.score("Some known words, and unknown ones")
+    assert len(lookups) == 1
+    for word, places in model.known.items():
+        assert set(places) == set(np.flatnonzero(np.isin(terms, toxicity.text_terms(word))).tolist())
