@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.exprs import rank_bin
 from lendscope.functions.ranking import asc, desc, rank_within
 from lendscope.operators import features
+from lendscope.operators import panel as panel_rows
 from lendscope.plans import features as jobs
 from tests.helpers import assert_same
 
@@ -76,3 +77,10 @@ def test_rank_bin_differs_from_ntile(spark):
     df = spark.range(1, 14).select(rank_bin(F.col("id"), F.lit(13), 10).alias("b"))
     sizes = [r["n"] for r in df.groupBy("b").count().withColumnRenamed("count", "n").orderBy("b").collect()]
     assert sizes == [2, 1, 1, 1, 2, 1, 1, 1, 1, 2]
+
+
+def test_tasks_follow_the_rows_of_the_panel(spark, monkeypatch):
+    monkeypatch.setattr(panel_rows, "ROWS_PER_TASK", 100)
+    versions = spark.range(5000).selectExpr("id % 1000 as loan_id", "cast(id % 5 as int) as month_asof", "timestamp_seconds(id) as loaded_at")
+    sizes = panel_rows.current_panel(versions).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 40 and sum(r["count"] for r in sizes) == 1000
