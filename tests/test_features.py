@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +81,19 @@ def test_rank_bin_differs_from_ntile(spark):
     assert sizes == [2, 1, 1, 1, 2, 1, 1, 1, 1, 2]
 
 
+def test_each_window_over_a_loan_runs_once(spark, capsys):
+    columns = "scenario_name string, loan_id long, month_asof int, balance double, balance_raw double, credit_score double, dpd30 int, income double"
+    panel = spark.createDataFrame([("s", 1, m, 100.0 - m, None if m == 2 else 100.0 - m, 600.0, 0, 1200.0) for m in range(4)], columns)
+    followed = features.history_features(panel, spark.createDataFrame([(1, 125.0)], "loan_id long, orig_balance double"))
+    followed.explain()
+    windows = re.findall(r"((?:lag|last|avg)\([^)]*\) windowspecdefinition.*?) AS ", capsys.readouterr().out)
+    assert windows and len(windows) == len(set(windows))
+    rows = followed.orderBy("month_asof").collect()
+    assert [r["prior_balance"] for r in rows] == [125, 100, 99, 99]
+    assert [r["prior_paydown_rate1"] for r in rows] == pytest.approx([0, 0.2, 0.01, 0])
+    assert [r["balance_before"] for r in rows] == [None, 100, 99, 98]
+
+
 def test_tasks_follow_the_rows_of_the_panel(spark, monkeypatch):
     monkeypatch.setattr(panel_rows, "ROWS_PER_TASK", 100)
     versions = spark.range(5000).selectExpr("id % 1000 as loan_id", "cast(id % 5 as int) as month_asof", "timestamp_seconds(id) as loaded_at")
